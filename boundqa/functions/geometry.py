@@ -60,9 +60,7 @@ def same_point(a: Column, b: Column) -> Column:
 
 def distinct_run_count(ring: Column) -> Column:
     """Vertices left after dropping each vertex equal to its predecessor."""
-    n = F.size(ring)
-    kept = F.filter(F.sequence(F.lit(1), n - 1), lambda i: ~same_point(F.get(ring, i), F.get(ring, i - 1)))
-    return F.when(n <= 0, F.lit(0)).when(n == 1, F.lit(1)).otherwise(F.size(kept) + 1)
+    return F.size(drop_repeats(ring))
 
 
 def ring_is_closed(ring: Column) -> Column:
@@ -72,3 +70,30 @@ def ring_is_closed(ring: Column) -> Column:
 
 def ring_is_finite(ring: Column) -> Column:
     return F.forall(ring, finite_point)
+
+
+def previous(arr: Column) -> Column:
+    """The array shifted by one: element i is arr[i-1], element 0 is null."""
+    return F.concat(F.array(F.lit(None).cast("struct<x:double,y:double>")), F.slice(arr, 1, F.greatest(F.size(arr) - 1, F.lit(0))))
+
+
+def drop_repeats(arr: Column) -> Column:
+    """Vertices without the ones equal to their predecessor, in one pass over the array."""
+    tagged = F.zip_with(arr, previous(arr), lambda p, q: F.struct(
+        p.alias("p"), F.coalesce(~same_point(p, q), F.lit(True)).alias("keep")))
+    kept = F.transform(F.filter(tagged, lambda t: t["keep"]), lambda t: t["p"])
+    return F.when(F.size(arr) > 0, kept).otherwise(F.array().cast("array<struct<x:double,y:double>>"))
+
+
+def consecutive_pairs(arr: Column) -> Column:
+    """Array of (a, b) for consecutive elements, in one pass."""
+    n = F.size(arr)
+    head = F.slice(arr, 1, F.greatest(n - 1, F.lit(0)))
+    tail = F.when(n >= 2, F.slice(arr, 2, F.greatest(n - 1, F.lit(1)))).otherwise(F.array().cast("array<struct<x:double,y:double>>"))
+    return F.zip_with(head, tail, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+
+def ring_area(arr: Column) -> Column:
+    """Shoelace signed area of a closed ring (positive counterclockwise)."""
+    terms = F.transform(consecutive_pairs(arr), lambda e: e["a"]["x"] * e["b"]["y"] - e["b"]["x"] * e["a"]["y"])
+    return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v) / 2

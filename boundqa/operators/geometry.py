@@ -74,9 +74,7 @@ def ring_rows(features: DataFrame) -> DataFrame:
         .select("fid", *grid, "part", F.posexplode("polygon").alias("ring", "pts"))
     )
     pts = F.col("pts")
-    idx = F.sequence(F.lit(0), F.size(pts) - 1)
-    kept = F.filter(idx, lambda i: (i == 0) | ~G.same_point(F.get(pts, i), F.get(pts, i - 1)))
-    clean = F.when(F.size(pts) > 0, F.transform(kept, lambda i: F.get(pts, i))).otherwise(F.array())
+    clean = G.drop_repeats(pts)
     return r.select(
         "fid", *grid, "part", "ring",
         G.ring_is_finite(pts).alias("finite"),
@@ -90,14 +88,13 @@ def edge_rows(rings: DataFrame) -> DataFrame:
     """Edges between consecutive distinct vertices of finite rings."""
     c = F.col("clean")
     n = F.size(c)
-    edges = F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.struct(
-        i.alias("k"), F.get(c, i)["x"].alias("ax"), F.get(c, i)["y"].alias("ay"),
-        F.get(c, i + 1)["x"].alias("bx"), F.get(c, i + 1)["y"].alias("by")))
     return (
         rings.filter(F.col("finite") & (n >= 2))
         .select("fid", "gx0", "gy0", "csx", "csy", "g", "part", "ring", (n - 1).alias("n_edges"),
-                F.explode(edges).alias("e"))
-        .select("fid", "gx0", "gy0", "csx", "csy", "g", "part", "ring", "n_edges", "e.*")
+                F.posexplode(G.consecutive_pairs(c)).alias("k", "e"))
+        .select("fid", "gx0", "gy0", "csx", "csy", "g", "part", "ring", "n_edges", "k",
+                F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
+                F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"))
     )
 
 

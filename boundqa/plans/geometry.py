@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boundqa.operators import geometry as GV
+from boundqa.operators import repair as GR
 from boundqa.plans.archives import decoded
 from boundqa.session import materialize
 from boundqa.sources import archives as A
@@ -43,3 +44,75 @@ def interior_connectivity(spark: SparkSession, root: str) -> DataFrame:
     f = feature_table(spark, root)
     out = GV.interior_connectivity(f)
     return f.select(*_FEATURE, "fid").join(out, "fid").select(*_FEATURE, "part_idx", "touches", "connected")
+
+
+def repaired_of(features: DataFrame, validity: DataFrame) -> DataFrame:
+    """Repairs of the invalid features, each checked again for validity.
+
+    ``validity`` holds (release, rel_path, feature_idx, is_valid, reason) for
+    the same features; only rows with is_valid false are repaired.
+    """
+    invalid = features.join(validity.filter(F.col("is_valid") == F.lit(False)).select(*_FEATURE), _FEATURE, "left_semi")
+    fixed = materialize(GR.repair(invalid))
+    again = GV.validity(fixed)
+    return (
+        invalid.select(*_FEATURE, "fid").join(fixed, "fid").join(again, "fid")
+        .select(*_FEATURE, "geometry", "area", F.col("is_valid").alias("repaired_valid"))
+    )
+
+
+def geometry_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Winding-rule repair of every invalid feature, its area and whether it is now valid."""
+    f = feature_table(spark, root)
+    return repaired_of(f, materialize(validity_of(f)))
+
+
+def status_of(features: DataFrame, validity: DataFrame, repaired: DataFrame) -> DataFrame:
+    """valid, fixable, unfixable or unreadable for every feature row."""
+    r = repaired.select(*_FEATURE, "repaired_valid", F.col("geometry").alias("repaired_geometry"))
+    j = features.select(*_FEATURE, "geometry").join(validity, _FEATURE, "left").join(r, _FEATURE, "left")
+    status = (
+        F.when(F.col("geometry").isNull(), "unreadable")
+        .when(F.col("is_valid"), "valid")
+        .when(F.coalesce(F.col("repaired_valid"), F.lit(False)), "fixable")
+        .otherwise("unfixable")
+    )
+    return j.withColumn("status", status)
+
+
+def feature_status_table(spark: SparkSession, root: str, only_named: bool = False) -> DataFrame:
+    f = feature_table(spark, root, only_named)
+    v = materialize(validity_of(f))
+    return materialize(status_of(f, v, repaired_of(f, v)))
+
+
+def feature_status(spark: SparkSession, root: str) -> DataFrame:
+    return feature_status_table(spark, root).select(*_FEATURE, "status")
+
+
+def export_of(status: DataFrame) -> DataFrame:
+    geometry = (
+        F.when(F.col("status") == "fixable", F.col("repaired_geometry"))
+        .when(F.col("status") == "unreadable", F.lit(None))
+        .otherwise(F.col("geometry"))
+    )
+    return status.select(*_FEATURE, "status", geometry.alias("geometry"))
+
+
+def write_repaired_features(status: DataFrame, path: str) -> str:
+    """Write the corrected feature table as Parquet partitioned by release; returns the path."""
+    export_of(status).repartition("release").write.mode("overwrite").partitionBy("release").parquet(path)
+    return path
+
+
+def repaired_features_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The corrected feature table: valid as decoded, fixable replaced by its repair, all labelled.
+
+    With a ``path`` the table is also written there, partitioned by release,
+    and the written table is returned.
+    """
+    out = export_of(feature_status_table(spark, root))
+    if path is None:
+        return out
+    write_repaired_features(feature_status_table(spark, root), path)
+    return spark.read.parquet(path).select(*_FEATURE, "status", "geometry")
