@@ -11,6 +11,11 @@ RULE_COLUMNS = [col for _, col, _ in R.MANIFEST_RULES]
 SCORED_RULES = RULE_COLUMNS[:8]
 
 
+def flag(rule: str) -> str:
+    """Name of the failure flag of a rule in the checked table; values keep their own names."""
+    return f"fail_{rule}"
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a lookup only after checking it is small; otherwise leave the join to a shuffle."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
@@ -21,38 +26,38 @@ def with_expected_path(loaded: DataFrame) -> DataFrame:
 
 
 def iso_flags(loaded: DataFrame, codes: DataFrame) -> DataFrame:
-    """Adds ``code`` and ``iso_unknown``; the lookup of a few hundred codes is broadcast."""
+    """Adds ``code`` and ``fail_iso_unknown``; the lookup of a few hundred codes is broadcast."""
     lookup = bounded_broadcast(codes.select("alpha3").withColumn("_known", F.lit(True)), 100_000)
     out = loaded.withColumn("code", R.iso_code(F.col("file_name")))
     return (
         out.join(lookup, out.code == lookup.alpha3, "left")
-        .withColumn("iso_unknown", F.col("_known").isNull())
+        .withColumn("fail_iso_unknown", F.col("_known").isNull())
         .drop("alpha3", "_known")
     )
 
 
 def exists_flags(loaded: DataFrame, listing: DataFrame) -> DataFrame:
-    """Adds ``file_missing``: the expected path is null or not listed for the release."""
+    """Adds ``fail_file_missing``: the expected path is null or not listed for the release."""
     listed = listing.select("release", F.col("rel_path").alias("_listed_path")).distinct()
     listed = listed.withColumn("_listed", F.lit(True))
     out = loaded if "rel_path" in loaded.columns else with_expected_path(loaded)
     return (
         out.join(listed, (out.release == listed.release) & (out.rel_path == listed._listed_path), "left")
         .drop(listed.release)
-        .withColumn("file_missing", F.col("_listed").isNull())
+        .withColumn("fail_file_missing", F.col("_listed").isNull())
         .drop("_listed_path", "_listed")
     )
 
 
 def url_flags(loaded: DataFrame, status: DataFrame, column: str, prefix: str) -> DataFrame:
-    """Adds ``<prefix>_status`` and ``<prefix>`` (failed) for one URL column.
+    """Adds ``<prefix>_status`` and ``fail_<prefix>`` for one URL column.
 
     One URL may be shared by a large share of rows; adaptive execution splits
     that skewed join partition.
     """
     s = status.select(F.col("url").alias(f"_{prefix}_url"), F.col("status").alias(f"{prefix}_status"))
     out = loaded.join(s, loaded[column] == s[f"_{prefix}_url"], "left").drop(f"_{prefix}_url")
-    return out.withColumn(prefix, R.url_failed(F.col(column), F.col(f"{prefix}_status")))
+    return out.withColumn(f"fail_{prefix}", R.url_failed(F.col(column), F.col(f"{prefix}_status")))
 
 
 def repeat_flags(loaded: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def manifest_check(loaded: DataFrame, codes: DataFrame, listing: DataFrame, stat
     """All rules on every loaded row; no rule suppresses another.
 
     Output keeps the loaded columns plus ``rel_path``, the statuses, one
-    boolean per rule, ``n_failed`` (the eight scored rules) and ``code``.
+    ``fail_<rule>`` boolean per rule, ``n_failed`` (the eight scored rules) and ``code``.
     """
     df = with_expected_path(loaded)
     df = iso_flags(df, codes)
@@ -86,19 +91,19 @@ def manifest_check(loaded: DataFrame, codes: DataFrame, listing: DataFrame, stat
     df = url_flags(df, status, "source_url", "source_url")
     df = repeat_flags(df)
     df = df.withColumns({
-        "name_length": R.name_length_failed(F.col("file_name")),
-        "source_missing": R.source_missing(F.col("source_1"), F.col("source_2")),
-        "license_unknown": R.license_unknown(F.col("license")),
-        "license_detail": R.license_detail_missing(F.col("license"), F.col("license_detail")),
+        "fail_name_length": R.name_length_failed(F.col("file_name")),
+        "fail_source_missing": R.source_missing(F.col("source_1"), F.col("source_2")),
+        "fail_license_unknown": R.license_unknown(F.col("license")),
+        "fail_license_detail": R.license_detail_missing(F.col("license"), F.col("license_detail")),
     })
-    df = df.withColumn("staging", F.col("file_missing") | F.col("repeated"))
-    return df.withColumn("n_failed", R.count_true([F.col(c) for c in SCORED_RULES]))
+    df = df.withColumn("fail_staging", F.col("fail_file_missing") | F.col("repeated"))
+    return df.withColumn("n_failed", R.count_true([F.col(flag(c)) for c in SCORED_RULES]))
 
 
 def manifest_findings(checked: DataFrame) -> DataFrame:
     """Long form: one row per failing rule per manifest row, with its category."""
     entries = [
-        F.when(F.col(col), F.struct(F.lit(code).alias("rule"), F.lit(cat).cast("string").alias("category")))
+        F.when(F.col(flag(col)), F.struct(F.lit(code).alias("rule"), F.lit(cat).cast("string").alias("category")))
         for code, col, cat in R.MANIFEST_RULES
     ]
     return (
@@ -120,8 +125,8 @@ CATEGORY_FLAGS = {
 def manifest_summary(checked: DataFrame) -> DataFrame:
     """Per release: the six category flags and the overall pass flag."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for flag, cols in CATEGORY_FLAGS.items():
-        aggs.append((~F.bool_or(R.any_true([F.col(c) for c in cols]))).alias(flag))
+    for name, cols in CATEGORY_FLAGS.items():
+        aggs.append((~F.bool_or(R.any_true([F.col(flag(c)) for c in cols]))).alias(name))
     out = checked.groupBy("release").agg(*aggs)
     return out.withColumn("passed", ~R.any_true([~F.col(f) for f in CATEGORY_FLAGS]))
 
@@ -129,6 +134,6 @@ def manifest_summary(checked: DataFrame) -> DataFrame:
 def release_rule_counts(checked: DataFrame) -> DataFrame:
     """Per release: failing rows per rule, rows failing any scored rule, and the pass flag."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count(F.when(F.col(c), 1)).alias(c) for c in SCORED_RULES]
+    aggs += [F.count(F.when(F.col(flag(c)), 1)).alias(c) for c in SCORED_RULES]
     aggs.append(F.count(F.when(F.col("n_failed") > 0, 1)).alias("failing_rows"))
     return checked.groupBy("release").agg(*aggs).withColumn("passed", F.col("failing_rows") == 0)

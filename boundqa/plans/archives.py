@@ -38,11 +38,14 @@ def zip_check(spark: SparkSession, root: str) -> DataFrame:
     return layers.select(*_ARCHIVE, zip_code(F.col("zip_error")).alias("code"))
 
 
+def layer_flags(layers: DataFrame) -> DataFrame:
+    """Layer rows with ``is_wgs84`` (null without a .prj member)."""
+    return layers.withColumn("is_wgs84", F.when(F.col("prj_present"), is_wgs84(F.col("prj"))))
+
+
 def layer_scan_of(layers: DataFrame) -> DataFrame:
-    return layers.select(
-        *_ARCHIVE, "shp_member", "prj_present",
-        F.when(F.col("prj_present"), is_wgs84(F.col("prj"))).alias("is_wgs84"),
-        "n_features", "read_error")
+    return layer_flags(layers).select(
+        *_ARCHIVE, "shp_member", "prj_present", "is_wgs84", "n_features", "read_error")
 
 
 def layer_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +242,7 @@ def misplaced_archives(spark: SparkSession, root: str) -> DataFrame:
     """For rows whose archive is missing, files of the same name elsewhere in the release."""
     from boundqa.plans.common import listing as listing_of
     missing = MR.exists_flags(loaded_manifest(spark, root), listing_of(spark, root))
-    missing = missing.filter(F.col("file_missing") & F.col("file_name").isNotNull())
+    missing = missing.filter(F.col("fail_file_missing") & F.col("file_name").isNotNull())
     files = read_table(spark, root, "release_files").filter(~F.col("is_dir")).select(
         "release", F.col("rel_path").alias("found_path")).distinct()
     files = files.withColumn("base", F.substring_index("found_path", "/", -1))

@@ -34,12 +34,12 @@ def name_length_check(spark: SparkSession, root: str) -> DataFrame:
 
 def iso_check(spark: SparkSession, root: str) -> DataFrame:
     out = MR.iso_flags(loaded_manifest(spark, root), codes(spark, root))
-    return out.select(*_KEY, "code", F.col("iso_unknown").alias("failed"))
+    return out.select(*_KEY, "code", F.col("fail_iso_unknown").alias("failed"))
 
 
 def file_exists_check(spark: SparkSession, root: str) -> DataFrame:
     out = MR.exists_flags(loaded_manifest(spark, root), listing(spark, root))
-    return out.select(*_KEY, "rel_path", F.col("file_missing").alias("failed"))
+    return out.select(*_KEY, "rel_path", F.col("fail_file_missing").alias("failed"))
 
 
 def source_check(spark: SparkSession, root: str) -> DataFrame:
@@ -59,26 +59,31 @@ def license_detail_check(spark: SparkSession, root: str) -> DataFrame:
 
 def license_url_check(spark: SparkSession, root: str) -> DataFrame:
     out = MR.url_flags(loaded_manifest(spark, root), url_statuses(spark, root), "license_url", "lu")
-    return out.select(*_KEY, F.col("lu_status").alias("status"), F.col("lu").alias("failed"))
+    return out.select(*_KEY, F.col("lu_status").alias("status"), F.col("fail_lu").alias("failed"))
 
 
 def source_url_check(spark: SparkSession, root: str) -> DataFrame:
     out = MR.url_flags(loaded_manifest(spark, root), url_statuses(spark, root), "source_url", "su")
-    return out.select(*_KEY, F.col("su_status").alias("status"), F.col("su").alias("failed"))
+    return out.select(*_KEY, F.col("su_status").alias("status"), F.col("fail_su").alias("failed"))
 
 
 def staging_check(spark: SparkSession, root: str) -> DataFrame:
     out = MR.exists_flags(loaded_manifest(spark, root), listing(spark, root))
     out = MR.repeat_flags(out)
-    return out.select(*_KEY, (F.col("file_missing") | F.col("repeated")).alias("failed"))
+    return out.select(*_KEY, (F.col("fail_file_missing") | F.col("repeated")).alias("failed"))
 
 
 CHECK_COLUMNS = _KEY + ["file_name"] + MR.RULE_COLUMNS + ["n_failed"]
 
 
+def check_view(checked: DataFrame) -> DataFrame:
+    """The checked table with one boolean per rule under the rule's name."""
+    return checked.select(*_KEY, "file_name", *[F.col(MR.flag(c)).alias(c) for c in MR.RULE_COLUMNS], "n_failed")
+
+
 def manifest_check(spark: SparkSession, root: str) -> DataFrame:
     """All eight rules plus the staging flag on every loaded row."""
-    return checked_manifest(spark, root).select(*CHECK_COLUMNS)
+    return check_view(checked_manifest(spark, root))
 
 
 def manifest_findings(spark: SparkSession, root: str) -> DataFrame:
