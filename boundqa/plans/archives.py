@@ -266,9 +266,10 @@ SELECT a.release, a.rel_path, octet_length(a.content) AS size FROM archives a
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.release = a.release AND p.rel_path = a.rel_path)"""
 
 DUPLICATE_ARCHIVES_SQL = """WITH a AS (SELECT release, rel_path, content FROM archives WHERE octet_length(content) > 0),
-g AS (SELECT content, min((release, rel_path)) AS first, count(*) AS copies FROM a GROUP BY content
-      HAVING count(*) >= 2)
-SELECT a.release, a.rel_path, g.first.release AS first_release, g.first.rel_path AS first_path, g.copies
+g AS (SELECT content, arg_min(release, (release, rel_path)) AS first_release,
+             arg_min(rel_path, (release, rel_path)) AS first_path, count(*) AS copies
+      FROM a GROUP BY content HAVING count(*) >= 2)
+SELECT a.release, a.rel_path, g.first_release, g.first_path, g.copies
 FROM a JOIN g ON a.content = g.content"""
 
 MISPLACED_ARCHIVES_SQL = f"""WITH {LOADED_MANIFEST_SQL},
@@ -281,3 +282,17 @@ SELECT m.release, m.row_id, m.rel_path AS expected_path, f.rel_path AS found_pat
 FROM miss m JOIN files f ON f.release = m.release
 
  AND (f.rel_path = m.file_name OR ends_with(f.rel_path, '/' || m.file_name))"""
+
+RELEASE_DIFF_SQL = """WITH names AS (SELECT DISTINCT release FROM release_files WHERE NOT is_dir ORDER BY release LIMIT 2),
+pick AS (SELECT min(release) AS old, max(release) AS new FROM names),
+files AS (SELECT release, rel_path, max(size) AS size FROM release_files WHERE NOT is_dir GROUP BY 1, 2),
+side AS (SELECT f.release, f.rel_path, f.size, a.content FROM files f
+         LEFT JOIN archives a ON a.release = f.release AND a.rel_path = f.rel_path),
+o AS (SELECT s.* FROM side s, pick WHERE s.release = pick.old),
+n AS (SELECT s.* FROM side s, pick WHERE s.release = pick.new)
+SELECT coalesce(o.rel_path, n.rel_path) AS rel_path,
+  CASE WHEN o.rel_path IS NULL THEN 'added' WHEN n.rel_path IS NULL THEN 'removed'
+       WHEN (CASE WHEN o.content IS NOT NULL AND n.content IS NOT NULL THEN o.content <> n.content
+                  ELSE coalesce(o.size <> n.size, true) END) THEN 'changed' ELSE 'same' END AS change,
+  o.size AS old_size, n.size AS new_size
+FROM o FULL JOIN n ON o.rel_path = n.rel_path"""

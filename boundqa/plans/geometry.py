@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boundqa.operators import geometry as GV
 from boundqa.operators import repair as GR
 from boundqa.plans.archives import decoded
-from boundqa.session import materialize
+from boundqa.session import materialize, new_output_dir
 from boundqa.sources import archives as A
 
 _FEATURE = ["release", "rel_path", "feature_idx"]
@@ -108,11 +108,10 @@ def write_repaired_features(status: DataFrame, path: str) -> str:
 def repaired_features_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The corrected feature table: valid as decoded, fixable replaced by its repair, all labelled.
 
-    With a ``path`` the table is also written there, partitioned by release,
-    and the written table is returned.
+    The table is written under ``path`` (by default a new folder in the
+    checkpoint directory), partitioned by release, and read back.
     """
-    out = export_of(feature_status_table(spark, root))
-    if path is None:
-        return out
-    write_repaired_features(feature_status_table(spark, root), path)
-    return spark.read.parquet(path).select(*_FEATURE, "status", "geometry")
+    target = path or new_output_dir(spark, "repaired-features")
+    write_repaired_features(feature_status_table(spark, root), target)
+    schema = (f"rel_path string, feature_idx int, status string, geometry {A.GEOMETRY_TYPE}, release string")
+    return spark.read.schema(schema).parquet(target).select(*_FEATURE, "status", "geometry")

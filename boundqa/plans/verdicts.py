@@ -11,7 +11,7 @@ from boundqa.operators import verdicts as V
 from boundqa.plans.archives import bounds_of, decoded, first_envelopes_of, layer_flags
 from boundqa.plans.common import checked_manifest, loaded_manifest
 from boundqa.plans.geometry import identified, repaired_of, status_of, validity_of
-from boundqa.session import materialize
+from boundqa.session import materialize, new_output_dir
 from boundqa.sources import archives as A
 from boundqa.sources.manifest import LOADED_COLUMNS
 
@@ -22,7 +22,11 @@ def archive_results(spark: SparkSession, root: str, only_named: bool = False) ->
     With ``only_named`` only archives some loaded manifest row points to are
     read and decoded.
     """
-    d = decoded(spark, root, only_named)
+    return results_of_decoded(decoded(spark, root, only_named))
+
+
+def results_of_decoded(d: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(verdicts, feature status) from a decoded archive table."""
     f = identified(A.features(d))
     v = materialize(validity_of(f))
     status = materialize(status_of(f, v, repaired_of(f, v)))
@@ -74,9 +78,21 @@ def report_of(checked: DataFrame, checks: DataFrame) -> DataFrame:
     return V.joined_codes(checked, checks).select(*REPORT_COLUMNS)
 
 
-def release_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each loaded manifest row with its rule findings and archive verdict as text."""
-    return report_of(checked_manifest(spark, root), archive_checks(spark, root))
+def release_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Each loaded manifest row with its rule findings and archive verdict as text.
+
+    The rows are also written as CSV under ``path`` (by default a new folder in
+    the checkpoint directory), one folder per release, with a header.
+    """
+    report = materialize(report_of(checked_manifest(spark, root), archive_checks(spark, root)))
+    write_report(report, path or new_output_dir(spark, "release-report"))
+    return report
+
+
+def release_report_locations(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the report and return (release, location) for every release written."""
+    report = materialize(report_of(checked_manifest(spark, root), archive_checks(spark, root)))
+    return write_report(report, path or new_output_dir(spark, "release-report"))
 
 
 CSV_OPTIONS = {
@@ -105,7 +121,8 @@ def write_report(report: DataFrame, path: str, by: list[str] | None = None) -> D
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back with the schema it was written with."""
-    schema = ", ".join(f"{c} {'bigint' if c == 'row_id' else 'string'}" for c in REPORT_COLUMNS if c != "release")
+    schema = ", ".join(f"{c} {'bigint' if c in ('row_id', 'run_id') else 'string'}"
+                       for c in REPORT_COLUMNS + ["run_id"])
     return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 

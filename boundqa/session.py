@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Arrow batches carry whole features; keep them bounded in bytes as well as rows.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
@@ -87,5 +88,11 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def new_output_dir(spark: SparkSession, prefix: str) -> str:
+    """A new, unused folder name under the shared checkpoint directory."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")

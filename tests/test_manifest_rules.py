@@ -37,3 +37,22 @@ def test_job_matches_reference_sql(spark, which, name):
 def test_manifest_rules_stay_in_the_jvm(spark):
     plan = M.manifest_check(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _analytics():
+    from boundqa.plans import analytics as A
+    return {
+        "country_coverage": (A.country_coverage, A.COUNTRY_COVERAGE_SQL),
+        "license_usage": (A.license_usage, A.LICENSE_USAGE_SQL),
+        "release_fail_trend": (A.release_fail_trend, A.RELEASE_FAIL_TREND_SQL),
+        "workbook_versions": (A.workbook_versions, A.WORKBOOK_VERSIONS_SQL),
+        "release_gate": (A.release_gate, A.RELEASE_GATE_SQL),
+    }
+
+
+@pytest.mark.parametrize("which", SETS)
+@pytest.mark.parametrize("name", sorted(_analytics()))
+def test_analytics_match_reference_sql(spark, which, name):
+    root = data_dir(which)
+    job, sql = _analytics()[name]
+    assert_same_rows(job(spark, root), duck(root), sql)
