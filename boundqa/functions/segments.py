@@ -5,13 +5,16 @@ For two segments a-b and c-d the result is one of:
 * ``NONE``    -- no common point;
 * ``TOUCH``   -- exactly one common point that is an endpoint of one of them
                  (returned exactly, as it is a stored vertex);
-* ``CROSS``   -- the interiors cross at one point (returned rounded to doubles);
+* ``CROSS``   -- the interiors cross at one point, computed exactly and rounded
+                 once, so edges meeting at one point all get the same double;
 * ``OVERLAP`` -- collinear with a common piece of positive length (its two
                  endpoints are stored vertices and are returned exactly).
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 
 from boundqa.functions.predicates import orient
@@ -44,14 +47,9 @@ def classify(ax, ay, bx, by, cx, cy, dx, dy):
     qy = np.full(n, np.nan)
 
     cross = (o1 * o2 < 0) & (o3 * o4 < 0)
-    if cross.any():
-        rx, ry = bx - ax, by - ay
-        sx, sy = dx - cx, dy - cy
-        with np.errstate(invalid="ignore", divide="ignore"):
-            t = ((cx - ax) * sy - (cy - ay) * sx) / (rx * sy - ry * sx)
-        kind[cross] = CROSS
-        px[cross] = (ax + t * rx)[cross]
-        py[cross] = (ay + t * ry)[cross]
+    for i in np.flatnonzero(cross):
+        kind[i] = CROSS
+        px[i], py[i] = crossing_point(ax[i], ay[i], bx[i], by[i], cx[i], cy[i], dx[i], dy[i])
 
     collinear = (o1 == 0) & (o2 == 0) & ~cross
     if collinear.any():
@@ -87,3 +85,11 @@ def classify(ax, ay, bx, by, cx, cy, dx, dy):
             px[sel], py[sel] = sx[sel], sy[sel]
             done |= sel
     return kind, px, py, qx, qy
+
+
+def crossing_point(ax, ay, bx, by, cx, cy, dx, dy) -> tuple[float, float]:
+    """Exact intersection of the lines a-b and c-d, rounded to the nearest doubles."""
+    ax, ay, bx, by, cx, cy, dx, dy = (Fraction(float(v)) for v in (ax, ay, bx, by, cx, cy, dx, dy))
+    rx, ry, sx, sy = bx - ax, by - ay, dx - cx, dy - cy
+    t = ((cx - ax) * sy - (cy - ay) * sx) / (rx * sy - ry * sx)
+    return float(ax + t * rx), float(ay + t * ry)
