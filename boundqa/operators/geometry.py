@@ -31,8 +31,8 @@ from boundqa.functions.predicates import orient
 from boundqa.functions.segments import CROSS, NONE, OVERLAP, TOUCH, classify
 from boundqa.session import materialize, ship_package
 
-# Average number of edges per grid cell the grid is sized for.
-EDGES_PER_CELL = 4
+# Grid cell side in mean edge lengths.
+EDGES_PER_CELL = 1
 
 REASONS = [
     "non_finite", "unclosed_ring", "too_few_points", "self_intersection", "ring_crossing",
@@ -43,31 +43,51 @@ REASONS = [
 _EDGE_COLS = ["fid", "part", "ring", "k", "n_edges", "ax", "ay", "bx", "by"]
 
 
+def _ring_lengths(geometry: Column) -> Column:
+    """Lengths of all edges between consecutive finite vertices, over all rings."""
+    rings = F.flatten(geometry)
+    per_ring = F.transform(rings, lambda ring: F.transform(
+        G.consecutive_pairs(F.filter(ring, G.finite_point)),
+        lambda e: F.sqrt((e["b"]["x"] - e["a"]["x"]) ** 2 + (e["b"]["y"] - e["a"]["y"]) ** 2)))
+    return F.flatten(per_ring)
+
+
 def with_grid(features: DataFrame) -> DataFrame:
-    """Adds the feature's grid: origin, cell sizes and cells per axis, from its own extent."""
+    """Adds the feature's grid: origin, square cell size and cells per axis.
+
+    A boundary is a curve, so the cell side follows the edge length, not the
+    extent: about ``EDGES_PER_CELL`` mean edge lengths, and at least a 32nd of
+    the longest edge so that one long edge spans a bounded number of cells.
+    """
     pts = G.all_points(F.col("geometry"))
     finite_pts = F.filter(pts, G.finite_point)
     xs = F.transform(finite_pts, lambda p: p["x"])
     ys = F.transform(finite_pts, lambda p: p["y"])
-    g = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(pts) / F.lit(EDGES_PER_CELL))).cast("int"))
     out = features.withColumns({
         "gx0": F.array_min(xs), "gy0": F.array_min(ys), "gx1": F.array_max(xs), "gy1": F.array_max(ys),
-        "g": g,
+        "_len": _ring_lengths(F.col("geometry")),
     })
+    lens = F.col("_len")
+    total = F.aggregate(lens, F.lit(0.0), lambda acc, v: acc + v)
+    side = F.greatest(F.lit(EDGES_PER_CELL) * total / F.greatest(F.size(lens), F.lit(1)), F.array_max(lens) / 32)
+    side = F.when(side > 0, side).otherwise(F.lit(1.0))
+    out = out.withColumn("cs", side).drop("_len")
     return out.withColumns({
-        "csx": F.when(F.col("gx1") > F.col("gx0"), (F.col("gx1") - F.col("gx0")) / F.col("g")).otherwise(1.0),
-        "csy": F.when(F.col("gy1") > F.col("gy0"), (F.col("gy1") - F.col("gy0")) / F.col("g")).otherwise(1.0),
-    })
+        "csx": F.col("cs"), "csy": F.col("cs"),
+        "gxn": (F.floor((F.col("gx1") - F.col("gx0")) / F.col("cs")) + 1).cast("int"),
+        "gyn": (F.floor((F.col("gy1") - F.col("gy0")) / F.col("cs")) + 1).cast("int"),
+    }).drop("cs")
 
 
-def cell_of(v: Column, origin: Column, size: Column, g: Column) -> Column:
+def cell_of(v: Column, origin: Column, size: Column, n: Column) -> Column:
+    """Grid index of a coordinate, clamped to the feature's n cells on that axis."""
     idx = F.floor((v - origin) / size).cast("int")
-    return F.least(F.greatest(idx, F.lit(0)), g - 1)
+    return F.least(F.greatest(idx, F.lit(0)), n - 1)
 
 
 def ring_rows(features: DataFrame) -> DataFrame:
     """One row per ring with structure flags and its vertices without consecutive repeats."""
-    grid = ["gx0", "gy0", "csx", "csy", "g"]
+    grid = ["gx0", "gy0", "csx", "csy", "gxn", "gyn"]
     r = (
         features.filter(F.col("geometry").isNotNull())
         .select("fid", *grid, F.posexplode("geometry").alias("part", "polygon"))
@@ -90,31 +110,57 @@ def edge_rows(rings: DataFrame) -> DataFrame:
     n = F.size(c)
     return (
         rings.filter(F.col("finite") & (n >= 2))
-        .select("fid", "gx0", "gy0", "csx", "csy", "g", "part", "ring", (n - 1).alias("n_edges"),
+        .select("fid", "gx0", "gy0", "csx", "csy", "gxn", "gyn", "part", "ring", (n - 1).alias("n_edges"),
                 F.posexplode(G.consecutive_pairs(c)).alias("k", "e"))
-        .select("fid", "gx0", "gy0", "csx", "csy", "g", "part", "ring", "n_edges", "k",
+        .select("fid", "gx0", "gy0", "csx", "csy", "gxn", "gyn", "part", "ring", "n_edges", "k",
                 F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
                 F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"))
     )
 
 
 def _cell_x(v: Column) -> Column:
-    return cell_of(v, F.col("gx0"), F.col("csx"), F.col("g"))
+    return cell_of(v, F.col("gx0"), F.col("csx"), F.col("gxn"))
 
 
 def _cell_y(v: Column) -> Column:
-    return cell_of(v, F.col("gy0"), F.col("csy"), F.col("g"))
+    return cell_of(v, F.col("gy0"), F.col("csy"), F.col("gyn"))
 
 
 def _edge_cells(edges: DataFrame) -> DataFrame:
     e = edges.withColumns({
         "minx": F.least("ax", "bx"), "maxx": F.greatest("ax", "bx"),
         "miny": F.least("ay", "by"), "maxy": F.greatest("ay", "by"),
+        # Line through the edge as la*x + lb*y = lc, for the cheap side test of the pair join.
+        "la": F.col("by") - F.col("ay"), "lb": F.col("ax") - F.col("bx"),
     })
+    e = e.withColumn("lc", F.col("la") * F.col("ax") + F.col("lb") * F.col("ay"))
     e = e.withColumn("cx", F.explode(F.sequence(_cell_x(F.col("minx")), _cell_x(F.col("maxx")))))
     return e.withColumn("cy", F.explode(F.sequence(_cell_y(F.col("miny")), _cell_y(F.col("maxy")))))
 
 
+# Relative bound on the rounding error of the side test la*x + lb*y - lc.  It is
+# far above the few roundings involved, so a larger value is always proven.
+SIDE_ERROR_BOUND = 1e-13
+
+
+def _side(edge, x: Column, y: Column) -> tuple[Column, Column]:
+    """(value, error bound) of the side of point (x, y) against an edge's line."""
+    ux, uy = edge("la") * x, edge("lb") * y
+    return ux + uy - edge("lc"), F.lit(SIDE_ERROR_BOUND) * (F.abs(ux) + F.abs(uy) + F.abs(edge("lc")))
+
+
+def _same_side(edge, p, q) -> Column:
+    """Both points are proven strictly on the same side of the edge's line."""
+    (s1, b1), (s2, b2) = _side(edge, *p), _side(edge, *q)
+    return ((s1 > b1) & (s2 > b2)) | ((s1 < -b1) & (s2 < -b2))
+
+
+def _off_line(edge, p) -> Column:
+    """The point is proven not on the edge's line."""
+    s1, b1 = _side(edge, *p)
+    return F.abs(s1) > b1
+
+
 _PAIR_SCHEMA = (
     "fid bigint, p1 int, r1 int, k1 int, n1 int, p2 int, r2 int, k2 int, kind int, "
     "px double, py double, qx double, qy double, "
@@ -151,12 +197,28 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
     def rc(name):
         return F.col(f"r.{name}")
 
-    first = F.struct(lc("part"), lc("ring"), lc("k")) < F.struct(rc("part"), rc("ring"), rc("k"))
+    first = (lc("part") < rc("part")) | ((lc("part") == rc("part")) & (
+        (lc("ring") < rc("ring")) | ((lc("ring") == rc("ring")) & (lc("k") < rc("k")))))
     overlap = (lc("minx") <= rc("maxx")) & (rc("minx") <= lc("maxx")) \
         & (lc("miny") <= rc("maxy")) & (rc("miny") <= lc("maxy"))
-    home = (lc("cx") == cell_of(F.greatest(lc("minx"), rc("minx")), lc("gx0"), lc("csx"), lc("g"))) \
-        & (lc("cy") == cell_of(F.greatest(lc("miny"), rc("miny")), lc("gy0"), lc("csy"), lc("g")))
-    cond = (lc("fid") == rc("fid")) & (lc("cx") == rc("cx")) & (lc("cy") == rc("cy")) & first & overlap & home
+    home = (lc("cx") == cell_of(F.greatest(lc("minx"), rc("minx")), lc("gx0"), lc("csx"), lc("gxn"))) \
+        & (lc("cy") == cell_of(F.greatest(lc("miny"), rc("miny")), lc("gy0"), lc("csy"), lc("gyn")))
+    # Drop, inside the JVM, pairs whose rounded orientations already prove the
+    # answer: disjoint segments, and neighbouring edges of a ring that are not
+    # collinear (they share only their common vertex).  Only real or undecided
+    # contacts go on to the exact classification in Python.
+    pa, pb = (lc("ax"), lc("ay")), (lc("bx"), lc("by"))
+    pc, pd = (rc("ax"), rc("ay")), (rc("bx"), rc("by"))
+    same_ring = (lc("part") == rc("part")) & (lc("ring") == rc("ring"))
+    step = rc("k") - lc("k")
+    apart = _same_side(lc, pc, pd) | _same_side(rc, pa, pb)
+    # Neighbours share one vertex; they meet elsewhere only if collinear, which
+    # the far end of the later edge (or the start of the closing edge) rules out.
+    plain_corner = same_ring & (((step == 1) & _off_line(lc, pd))
+                                | ((lc("k") == 0) & (rc("k") == lc("n_edges") - 1) & _off_line(lc, pc)))
+    # Cheap tests first: the conjunction is evaluated left to right and stops early.
+    cond = ((lc("fid") == rc("fid")) & (lc("cx") == rc("cx")) & (lc("cy") == rc("cy"))
+            & first & overlap & home & ~plain_corner & ~apart)
     cand = l.join(r, cond, "inner").select(
         lc("fid").alias("fid"), lc("part").alias("p1"), lc("ring").alias("r1"), lc("k").alias("k1"),
         lc("n_edges").alias("n1"), rc("part").alias("p2"), rc("ring").alias("r2"), rc("k").alias("k2"),
@@ -309,7 +371,7 @@ def validity(features: DataFrame) -> DataFrame:
     """(fid, is_valid, reason) for every feature row; null geometry gives null."""
     ship_package(features.sparkSession)
     f = materialize(with_grid(features.select("fid", "geometry")))
-    grid = f.select("fid", "gx0", "gy0", "csx", "csy", "g")
+    grid = f.select("fid", "gx0", "gy0", "csx", "csy", "gxn", "gyn")
     rings = materialize(ring_rows(f))
     edges = edge_rows(rings)
     pairs = materialize(edge_pairs(edges))

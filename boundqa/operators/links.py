@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boundqa.functions.rules import MAX_REDIRECT_HOPS, REDIRECT_STATUSES, url_host
+from boundqa.session import materialize
 
 
 def latest_probes(probes: DataFrame) -> DataFrame:
@@ -30,9 +33,11 @@ def latest_probes(probes: DataFrame) -> DataFrame:
 def resolve_redirects(latest: DataFrame) -> DataFrame:
     """Follow redirects to a final status; more than ten hops or a loop gives null.
 
-    Each round joins only the still-unresolved URLs to the latest-probe table,
-    so the work shrinks with every hop; the number of rounds is fixed.
+    Each round joins only the still-unresolved URLs to the latest-probe table
+    and materialises what is left, so the work shrinks with every hop and the
+    loop ends as soon as no URL is pending (at most ten rounds).
     """
+    latest = materialize(latest)
     is_redirect = F.col("status").isin(REDIRECT_STATUSES) & F.col("location").isNotNull()
     step = latest.select(
         F.col("url").alias("target"),
@@ -45,22 +50,21 @@ def resolve_redirects(latest: DataFrame) -> DataFrame:
         F.when(is_redirect, F.lit(None)).otherwise(F.col("status")).cast("int").alias("final"),
         F.when(is_redirect, 1).otherwise(0).alias("hops"),
     )
-    done = state.filter(F.col("pending").isNull())
-    todo = state.filter(F.col("pending").isNotNull())
+    parts = [state.filter(F.col("pending").isNull())]
+    todo = materialize(state.filter(F.col("pending").isNotNull()))
     for _ in range(MAX_REDIRECT_HOPS):
+        if todo.isEmpty():
+            break
         nxt = todo.join(step, todo.pending == step.target, "left")
-        done = done.unionByName(
-            nxt.filter(F.col("t_next").isNull()).select(
-                "url", "probed_at", F.lit(None).cast("string").alias("pending"),
-                F.col("t_status").alias("final"), "hops",
-            )
-        )
-        todo = nxt.filter(F.col("t_next").isNotNull()).select(
+        parts.append(nxt.filter(F.col("t_next").isNull()).select(
+            "url", "probed_at", F.lit(None).cast("string").alias("pending"),
+            F.col("t_status").alias("final"), "hops"))
+        todo = materialize(nxt.filter(F.col("t_next").isNotNull()).select(
             "url", "probed_at", F.col("t_next").alias("pending"),
-            F.lit(None).cast("int").alias("final"), (F.col("hops") + 1).alias("hops"),
-        )
+            F.lit(None).cast("int").alias("final"), (F.col("hops") + 1).alias("hops")))
     # Whatever is still pending has gone past the hop limit (or loops): no status.
-    done = done.unionByName(todo.withColumn("final", F.lit(None).cast("int")))
+    parts.append(todo.withColumn("final", F.lit(None).cast("int")))
+    done = reduce(DataFrame.unionByName, parts)
     return done.select("url", F.col("final").alias("status"), F.col("hops").cast("int").alias("hops"), "probed_at")
 
 

@@ -31,7 +31,7 @@ from boundqa.functions.segments import OVERLAP
 from boundqa.operators import geometry as GV
 from boundqa.session import materialize, ship_package
 
-_GRID = ["gx0", "gy0", "csx", "csy", "g"]
+_GRID = ["gx0", "gy0", "csx", "csy", "gxn", "gyn"]
 
 
 def oriented_rings(features: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def split_segments(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 def kept_boundary(segments: DataFrame) -> DataFrame:
     """Directed boundary segments of the region with winding number >= 1 (region on the left)."""
     def cell_y(v):
-        return GV.cell_of(v, F.col("gy0"), F.col("csy"), F.col("g"))
+        return GV.cell_of(v, F.col("gy0"), F.col("csy"), F.col("gyn"))
 
     mids = segments.select(
         "fid", "lox", "loy", "hix", "hiy", "net",
