@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from boundqa.functions import geometry as G
 from boundqa.functions.predicates import orient
 from boundqa.functions.segments import CROSS, NONE, OVERLAP, TOUCH, classify
-from boundqa.session import materialize, ship_package
+from boundqa.session import reuse, ship_package
 
 # Grid cell side in mean edge lengths.
 EDGES_PER_CELL = 1
@@ -370,12 +370,12 @@ def connectivity(touches: DataFrame) -> DataFrame:
 def validity(features: DataFrame) -> DataFrame:
     """(fid, is_valid, reason) for every feature row; null geometry gives null."""
     ship_package(features.sparkSession)
-    f = materialize(with_grid(features.select("fid", "geometry")))
+    f = reuse(with_grid(features.select("fid", "geometry")))
     grid = f.select("fid", "gx0", "gy0", "csx", "csy", "gxn", "gyn")
-    rings = materialize(ring_rows(f))
+    rings = reuse(ring_rows(f))
     edges = edge_rows(rings)
-    pairs = materialize(edge_pairs(edges))
-    touches = materialize(touch_points(pairs))
+    pairs = reuse(edge_pairs(edges))
+    touches = reuse(touch_points(pairs))
     inside = inside_pairs(probes(rings, touches), edges, grid)
     structure = rings.groupBy("fid").agg(
         (~F.bool_and("finite")).alias("non_finite"),
@@ -404,7 +404,7 @@ def self_intersections(features: DataFrame) -> DataFrame:
     """Per finite feature: touching non-consecutive edge pairs of one ring, and ring crossings."""
     ship_package(features.sparkSession)
     f = with_grid(features.select("fid", "geometry"))
-    rings = materialize(ring_rows(f))
+    rings = reuse(ring_rows(f))
     finite = rings.groupBy("fid").agg(F.bool_and("finite").alias("all_finite")).filter("all_finite")
     counts = pair_flags(edge_pairs(edge_rows(rings))).select("fid", "bad_pairs", "ring_crossings")
     return finite.join(counts, "fid", "left").select(
@@ -416,9 +416,9 @@ def interior_connectivity(features: DataFrame) -> DataFrame:
     """One row per polygon: touch edges between its rings and whether its interior is connected."""
     ship_package(features.sparkSession)
     f = with_grid(features.select("fid", "geometry"))
-    rings = materialize(ring_rows(f))
+    rings = reuse(ring_rows(f))
     touches = touch_points(edge_pairs(edge_rows(rings)))
-    conn = connectivity(materialize(touches))
+    conn = connectivity(reuse(touches))
     parts = f.filter(F.col("geometry").isNotNull()).select(
         "fid", F.posexplode("geometry").alias("part", "polygon")).select("fid", "part")
     return parts.join(conn, ["fid", "part"], "left").select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boundqa.functions.rules import MAX_REDIRECT_HOPS, REDIRECT_STATUSES, url_host
-from boundqa.session import materialize
+from boundqa.session import reuse
 
 
 def latest_probes(probes: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def resolve_redirects(latest: DataFrame) -> DataFrame:
     and materialises what is left, so the work shrinks with every hop and the
     loop ends as soon as no URL is pending (at most ten rounds).
     """
-    latest = materialize(latest)
+    latest = reuse(latest)
     is_redirect = F.col("status").isin(REDIRECT_STATUSES) & F.col("location").isNotNull()
     step = latest.select(
         F.col("url").alias("target"),
@@ -51,7 +51,7 @@ def resolve_redirects(latest: DataFrame) -> DataFrame:
         F.when(is_redirect, 1).otherwise(0).alias("hops"),
     )
     parts = [state.filter(F.col("pending").isNull())]
-    todo = materialize(state.filter(F.col("pending").isNotNull()))
+    todo = reuse(state.filter(F.col("pending").isNotNull()))
     for _ in range(MAX_REDIRECT_HOPS):
         if todo.isEmpty():
             break
@@ -59,7 +59,7 @@ def resolve_redirects(latest: DataFrame) -> DataFrame:
         parts.append(nxt.filter(F.col("t_next").isNull()).select(
             "url", "probed_at", F.lit(None).cast("string").alias("pending"),
             F.col("t_status").alias("final"), "hops"))
-        todo = materialize(nxt.filter(F.col("t_next").isNotNull()).select(
+        todo = reuse(nxt.filter(F.col("t_next").isNotNull()).select(
             "url", "probed_at", F.col("t_next").alias("pending"),
             F.lit(None).cast("int").alias("final"), (F.col("hops") + 1).alias("hops")))
     # Whatever is still pending has gone past the hop limit (or loops): no status.

@@ -29,7 +29,7 @@ from boundqa.functions import geometry as G
 from boundqa.functions.predicates import point_in_ring, signed_area
 from boundqa.functions.segments import OVERLAP
 from boundqa.operators import geometry as GV
-from boundqa.session import materialize, ship_package
+from boundqa.session import reuse, ship_package
 
 _GRID = ["gx0", "gy0", "csx", "csy", "gxn", "gyn"]
 
@@ -46,7 +46,7 @@ def oriented_rings(features: DataFrame) -> DataFrame:
     d = F.col("dedup")
     last = F.get(d, F.size(d) - 1)
     closed = F.when((F.size(d) >= 1) & ~G.same_point(F.get(d, 0), last), F.concat(d, F.array(F.get(d, 0)))).otherwise(d)
-    r = materialize(r.withColumn("closed_pts", closed).drop("pts", "dedup"))
+    r = reuse(r.withColumn("closed_pts", closed).drop("pts", "dedup"))
     r = r.withColumn("area", G.ring_area(F.col("closed_pts")))
     flip = ((F.col("ring") == 0) & (F.col("area") < 0)) | ((F.col("ring") > 0) & (F.col("area") > 0))
     return r.select(
@@ -209,12 +209,12 @@ REPAIRED_SCHEMA = "fid bigint, geometry array<array<array<struct<x:double,y:doub
 def repair(features: DataFrame) -> DataFrame:
     """(fid, geometry, area) for each feature row given: the winding-rule repair of its geometry."""
     ship_package(features.sparkSession)
-    f = materialize(GV.with_grid(features.select("fid", "geometry")))
+    f = reuse(GV.with_grid(features.select("fid", "geometry")))
     rings = oriented_rings(f)
-    edges = materialize(GV.edge_rows(rings))
+    edges = reuse(GV.edge_rows(rings))
     pairs = GV.edge_pairs(edges)
-    segments = materialize(split_segments(edges, pairs))
-    kept = materialize(kept_boundary(segments))
+    segments = reuse(split_segments(edges, pairs))
+    kept = reuse(kept_boundary(segments))
     area = kept.groupBy("fid").agg((F.sum(F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")) / 2).alias("area"))
     shapes = kept.groupBy("fid").applyInPandas(_assemble, REPAIRED_SCHEMA)
     empty = F.array().cast("array<array<array<struct<x:double,y:double>>>>")

@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -57,9 +58,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint, so expensive work runs once and survives lost executors."""
+    """Cut lineage by a reliable checkpoint, so expensive work runs once and survives lost executors.
+
+    The rows are persisted while the checkpoint is written, so the plan is
+    computed once rather than once for the count and again for the write.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep rows that one job reads several times (memory, spilling to disk).
+
+    Unlike ``materialize`` the lineage stays, so rows lost with an executor
+    are recomputed; use it for intermediate steps inside one job.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 _SHIPPED: set[str] = set()
