@@ -38,7 +38,7 @@ def checked_manifest(spark: SparkSession, root: str, keep_loaded_at: bool = Fals
     )
 
 
-# DuckDB reference fragments over the same tables, used by the tests.  They state
+# DuckDB oracle fragments over the same tables, used by the tests.  They state
 # the same rules in plain SQL: the chosen workbook, missing tokens, URL statuses.
 _MISSING = "('', 'N/A', 'NA', 'n/a', 'nan', 'NaN', 'NULL', 'null', 'None', '#N/A', '<NA>')"
 _FIELDS = ["file_name", "boundary_level", "source_1", "source_2", "license", "license_detail",

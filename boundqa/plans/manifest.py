@@ -115,7 +115,7 @@ def select_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return select_files(spark, root, boundaries=False)
 
 
-# DuckDB reference queries, one per job above, over views named as the tables.
+# DuckDB oracle queries, one per job above, over views named as the tables.
 MANIFEST_LOAD_SQL = f"""WITH {LOADED_MANIFEST_SQL}
 SELECT release, row_id, workbook, file_name, boundary_level, source_1, source_2, license,
        license_detail, license_url, source_url, boundary_type, boundary_year, comments FROM loaded"""

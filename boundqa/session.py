@@ -71,15 +71,6 @@ def materialize(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep rows that one job reads several times (memory, spilling to disk).
-
-    Unlike ``materialize`` the lineage stays, so rows lost with an executor
-    are recomputed; use it for intermediate steps inside one job.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same tables."""
+"""Comparing a Spark result with a DuckDB oracle query over the same tables."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def _same(a, b, tol=1e-9):
 
 
 def assert_same_rows(spark_df, con, sql: str, tol: float = 1e-9):
-    """Spark rows equal the reference rows as multisets (column names must match)."""
+    """Spark rows equal the oracle rows as multisets (column names must match)."""
     cols = spark_df.columns
     a = [_row(r) for r in spark_df.collect()]
     rel = con.sql(sql)

@@ -15,7 +15,7 @@ JOBS = {
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_listing_job_matches_reference_sql(spark, which, name):
+def test_listing_job_matches_oracle_sql(spark, which, name):
     root = data_dir(which)
     job, sql = JOBS[name]
     assert_same_rows(job(spark, root), duck(root), sql)

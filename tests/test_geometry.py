@@ -144,3 +144,12 @@ def test_decoded_features_agree_with_jts(spark, which):
             continue
         plain = [[[(p.x, p.y) for p in ring] for ring in poly] for poly in g]
         assert got[key] == jts.is_valid(plain), key
+
+
+def test_pair_search_is_an_equi_join(spark):
+    """The edge pair search joins on (feature, cell): no cartesian product or nested loop."""
+    df = _frame(spark, [CASES["bowtie"][0], CASES["nested_holes"][0]])
+    edges = GV.edge_rows(GV.ring_rows(GV.with_grid(df)))
+    plan = GV.edge_pairs(edges)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "HashJoin" in plan or "SortMergeJoin" in plan

@@ -28,7 +28,7 @@ for _name, _sql in M.RULE_CHECK_SQL.items():
 
 @pytest.mark.parametrize("which", SETS)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, which, name):
+def test_job_matches_oracle_sql(spark, which, name):
     root = data_dir(which)
     job, sql = JOBS[name]
     assert_same_rows(job(spark, root), duck(root), sql)
@@ -52,7 +52,7 @@ def _analytics():
 
 @pytest.mark.parametrize("which", SETS)
 @pytest.mark.parametrize("name", sorted(_analytics()))
-def test_analytics_match_reference_sql(spark, which, name):
+def test_analytics_match_oracle_sql(spark, which, name):
     root = data_dir(which)
     job, sql = _analytics()[name]
     assert_same_rows(job(spark, root), duck(root), sql)
