@@ -20,8 +20,10 @@ from boundqa.session import ship_package
 
 WORDS = re.compile(r"\w+")
 K1, B = 1.2, 0.75
-#: Items per block of a posting list, each with its highest impact.
-BLOCK = 32
+#: Blocks that the items of an index are divided into; each term has its highest impact in each.
+BLOCKS = 64
+#: Query terms whose impacts are added up at once; bounds the memory that a very long text takes.
+AT_ONCE = 200_000
 #: Words that are compared at a time when question and answer are verified.
 GRAM = 5
 
@@ -48,8 +50,9 @@ class Index:
     questions: list[set]
     answers: list[set]
     terms: dict[str, int]
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # items, impacts, highest impact by block
-    most: np.ndarray
+    postings: list[tuple[np.ndarray, np.ndarray]]  # positions of items, impacts
+    block: int
+    highest: np.ndarray  # impact by term and block of items
     stride: int
 
 
@@ -57,6 +60,8 @@ def build_index(items: list[tuple[int, str, str]]) -> Index:
     """Index (item_id, question, answer); items without words are left out."""
     kept = [(i, q, a, q + a) for i, q, a in ((i, tokens(q), tokens(a)) for i, q, a in items) if q or a]
     frequency = Counter(w for *_, words in kept for w in set(words))
+    # Items with the same commonest words, so in one language, share blocks.
+    kept.sort(key=lambda k: sorted(set(k[3]), key=lambda w: (-frequency[w], w))[:3])
     mean = sum(len(words) for *_, words in kept) / max(1, len(kept))
     found = defaultdict(list)
     for at, (*_, words) in enumerate(kept):
@@ -66,61 +71,66 @@ def build_index(items: list[tuple[int, str, str]]) -> Index:
         whole = sum(impact.values())
         for w, x in impact.items():
             found[w].append((at, x / whole))
+    block = max(4, -(-len(kept) // BLOCKS))
+    highest = np.zeros((len(found), -(-len(kept) // block)), np.float32)
     terms, postings = {}, []
     for word, entries in found.items():
-        terms[word] = len(postings)
         ids, impacts = np.array([e[0] for e in entries]), np.array([e[1] for e in entries])
-        postings.append((ids, impacts, np.maximum.reduceat(impacts, np.arange(0, len(ids), BLOCK))))
+        np.maximum.at(highest[len(postings)], ids // block, impacts)
+        terms[word] = len(postings)
+        postings.append((ids, impacts))
     return Index([k[0] for k in kept], [grams(k[1]) for k in kept], [grams(k[2]) for k in kept], terms, postings,
-                 np.array([p[1].max() for p in postings] + [0.0]), max([64, *(len(k[3]) for k in kept)]))
+                 block, highest, max([64, *(len(k[3]) for k in kept)]))
+
 
+def retrieve(index: Index, terms: np.ndarray, block: int, threshold: float) -> list[tuple[int, float]]:
+    """(position, score) of the items in one block that score at least ``threshold`` for distinct query terms.
 
-def retrieve(index: Index, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-    """(position, score) of every item that scores at least ``threshold`` for a query of distinct terms."""
-    lists = [[0, *index.postings[t], index.most[t]] for t in terms]  # cursor, items, impacts, block maxima, maximum
-    found = []
-    while lists:
-        lists.sort(key=lambda p: p[1][p[0]])
+    Lists are kept in the order of their next items.  The pivot is the first
+    item that the highest impacts up to its list could lift to the threshold;
+    items before it are skipped.
+    """
+    threshold -= 1e-6
+    lists = []
+    for term in terms[index.highest[terms, block] > 0].tolist():
+        ids, impacts = index.postings[term]
+        here = slice(*np.searchsorted(ids, [block * index.block, (block + 1) * index.block]))
+        lists.append((ids[here].tolist(), impacts[here].tolist(), float(index.highest[term, block])))
+    at, found = [0] * len(lists), []
+    while True:
+        order = sorted((ids[at[i]], i) for i, (ids, _, _) in enumerate(lists) if at[i] < len(ids))
         bound, pivot = 0.0, None
-        for i, p in enumerate(lists):
-            bound += p[4]
-            if bound >= threshold - 1e-9:
-                pivot = i
+        for item, i in order:
+            bound += lists[i][2]
+            if bound >= threshold:
+                pivot = item
                 break
         if pivot is None:
-            break
-        item = lists[pivot][1][lists[pivot][0]]
-        while pivot + 1 < len(lists) and lists[pivot + 1][1][lists[pivot + 1][0]] == item:
-            pivot += 1
-        near = lists[:pivot + 1]
-        for p in near:  # the block that holds the pivot, or the place where it would be
-            p[0] += int(np.searchsorted(p[1][p[0]:], item))
-        here = [p for p in near if p[0] < len(p[1])]
-        if sum(p[3][p[0] // BLOCK] for p in here) >= threshold - 1e-9:
-            score = sum(p[2][p[0]] for p in here if p[1][p[0]] == item)
-            if score >= threshold - 1e-9:
-                found.append((int(item), float(score)))
-            to = item + 1
-        else:  # no item can pass before the first of these blocks ends or another list begins
-            ends = [p[1][min((p[0] // BLOCK + 1) * BLOCK, len(p[1])) - 1] + 1 for p in here]
-            rest = [p[1][p[0]] for p in lists[pivot + 1:pivot + 2]]
-            to = max(item + 1, min(ends + rest))
-        for p in near:
-            p[0] += int(np.searchsorted(p[1][p[0]:], to))
-        lists = [p for p in lists if p[0] < len(p[1])]
-    return found
+            return found
+        score = 0.0
+        for item, i in order:
+            if item > pivot:
+                break
+            ids, impacts, _ = lists[i]
+            while at[i] < len(ids) and ids[at[i]] < pivot:
+                at[i] += 1
+            if at[i] < len(ids) and ids[at[i]] == pivot:
+                score += impacts[at[i]]
+                at[i] += 1
+        if score >= threshold:
+            found.append((pivot, score))
 
 
 def overlap(part: set, passage: set) -> float:
-    return len(part & passage) / len(part) if part else 1.0
+    return len(part & passage) / len(part)
 
 
 def find_items(text: str | None, index: Index, threshold: float, similarity: float) -> dict[int, float]:
     """The verified items in a whole text, by item id with their best scores.
 
     Passages are two strides long and begin at each stride, so one of them
-    holds any item in full.  Passages whose distinct words cannot add up to
-    the threshold are left out at once.
+    holds any item in full.  Blocks of items that a passage's distinct words
+    cannot lift to the threshold are left out at once.
     """
     words = tokens(text)
     if not words or not index.items:
@@ -135,17 +145,21 @@ def find_items(text: str | None, index: Index, threshold: float, similarity: flo
     keys = np.unique(np.concatenate([own, np.maximum(own - 1, 0)]) * none + np.tile(ids[at], 2))
     passages, terms = np.divmod(keys, none)
     starts = np.flatnonzero(np.diff(passages, prepend=-1))
-    bounds = np.add.reduceat(index.most[terms], starts)
-    for s, e in zip(starts[bounds >= threshold - 1e-9], np.append(starts[1:], len(keys))[bounds >= threshold - 1e-9]):
-        hits = retrieve(index, terms[s:e].tolist(), threshold)
-        if hits:
+    ends = np.append(starts[1:], len(keys))
+    for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // AT_ONCE)) + 1):
+        first = starts[some[0]]
+        bounds = np.add.reduceat(index.highest[terms[first:ends[some[-1]]]], starts[some] - first, axis=0)
+        for row, block in np.argwhere(bounds >= threshold - 1e-4).tolist():
+            s, e = starts[some[row]], ends[some[row]]
+            hits = retrieve(index, terms[s:e], block, threshold)
+            if not hits:
+                continue
             begin = int(passages[s]) * step
-            # The comparison may look a few words further than the passage, so nothing is cut at its end.
-            inside = words[begin:begin + 2 * step + GRAM]
-            by_length = {n: set(zip(*(inside[i:] for i in range(n)))) for n in range(1, GRAM + 1)}
+            inside = words[begin:begin + 2 * step]
+            runs = {n: set(zip(*(inside[i:] for i in range(n)))) for n in range(1, GRAM + 1)}
             for item, score in hits:
-                parts = (index.questions[item], index.answers[item])
-                if all(overlap(p, by_length[len(next(iter(p)))] if p else set()) >= similarity for p in parts):
+                parts = [p for p in (index.questions[item], index.answers[item]) if p]
+                if all(overlap(p, runs[len(next(iter(p)))]) >= similarity for p in parts):
                     found[index.items[item]] = max(score, found.get(index.items[item], 0.0))
     return found
 

@@ -23,42 +23,50 @@ from boundqa.session import ship_package
 BUCKETS = 1 << 16
 BAD, SILENT, GOOD = 0, 1, 2
 _LETTERS = re.compile(rb"[A-Za-z\x80-\xff]")
+#: A word of running text: letters, small but for the first, with the punctuation around it.
+_PROSE = re.compile(rb"(?<!\S)[\"'(]*[A-Za-z\x80-\xff][a-z\x80-\xff'-]*[.,;:!?\"')]*(?!\S)")
 _UPPER = bytes(range(65, 91))
 _PLAIN = bytes(c for c in range(256) if c >= 128 or chr(c).isalnum() or chr(c) in " \t\r\n\v\f.,;:'\"!?()-@/")
 _SHAPES = bytes(65 if 65 <= c <= 90 else 97 if 97 <= c <= 122 or c >= 128 else 48 if 48 <= c <= 57 else c for c in range(256))
 
 
-def _vote(value: float, good_to: float, bad_from: float) -> int:
-    return GOOD if value <= good_to else BAD if value >= bad_from else SILENT
-
-
 def votes(text: bytes) -> list[int]:
-    """One vote for each heuristic; texts without words get bad votes only."""
+    """One vote for each heuristic; texts without words get bad votes only.
+
+    Most heuristics look for one defect and are silent without it.  The last
+    two also know what good text looks like.
+    """
     words = text.split()
     n = len(words)
     if not n:
-        return [BAD] * 7
+        return [BAD] * 8
     chars = sum(map(len, words))
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    ended = sum(line.rstrip()[-1:] in b".!?:\"'" for line in lines)
-    return [
-        _vote(sum(map(eq, words, words[1:])) / n, 0.02, 0.1),
-        _vote(len(text.translate(None, _PLAIN)) / chars, 0.01, 0.05),
-        _vote((chars - len(text.translate(None, _UPPER)) + len(text) - chars) / chars, 0.1, 0.3),
-        _vote(sum(not _LETTERS.search(w) for w in words) / n, 0.05, 0.2),
-        _vote(abs(chars / n - 5.5), 2.5, 5),
-        _vote(1 - len(set(words)) / min(n, 200), 0.5, 0.8) if n >= 20 else SILENT,
-        _vote(1 - ended / len(lines), 0.4, 0.8),
+    lines = [line.rstrip() for line in text.split(b"\n") if line.strip()]
+    ended = sum(line[-1:] in b".!?:\"'" for line in lines) / len(lines)
+    prose = sum(1 for _ in _PROSE.finditer(text)) / n
+    defects = [
+        sum(map(eq, words, words[1:])) / n > 0.1,  # the same word again and again
+        len(text.translate(None, _PLAIN)) / chars > 0.05,  # symbols
+        (len(text) - len(text.translate(None, _UPPER))) / chars > 0.3,  # capitals
+        sum(not _LETTERS.search(w) for w in words) / n > 0.2,  # numbers and separators for words
+        not 2 < chars / n < 12,  # very short or long words
+        n >= 20 and len(set(words)) < 0.2 * min(n, 200),  # few different words
     ]
+    return [BAD if defect else SILENT for defect in defects] + [
+        GOOD if ended >= 0.6 else BAD if ended < 0.2 else SILENT,
+        GOOD if prose >= 0.9 else BAD if prose < 0.7 else SILENT]
 
 
 def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """How likely each vote pattern is a good document, by expectation-maximisation.
 
-    Votes are taken as independent given the document's quality; the start is
-    the plain majority, so that the two classes keep their meaning.
+    For good and for bad documents apart, each heuristic has its own chance to
+    vote good, bad or not at all.  At the start, documents with mostly good
+    votes or silence count as good and any bad vote counts against them, which
+    fixes what the two classes mean.
     """
-    good = np.clip(0.5 + (patterns - 1.0).mean(axis=1) / 2, 0.02, 0.98)
+    bad_votes = (patterns == BAD).sum(axis=1)
+    good = np.where(bad_votes == 0, 0.9, 0.3 / (1 + bad_votes))
     for _ in range(rounds):
         log_odds = np.full(len(counts), np.log((counts @ good + 1) / (counts @ (1 - good) + 1)))
         for labeller in range(patterns.shape[1]):
