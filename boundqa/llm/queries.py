@@ -27,8 +27,7 @@ def held_out() -> F.Column:
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The toxicity model of a folder's labelled documents, without those held out."""
-    labels = read(spark, root, "labels").select("doc_id", "toxic").where(~held_out())
-    return toxicity.fit_toxicity(read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

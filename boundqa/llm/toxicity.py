@@ -103,22 +103,25 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return beta / scale
 
 
-def fit_toxicity(examples: DataFrame, per_class: int = 4_000, longest: int = 30_000) -> ToxicityModel:
-    """Fit a model on ``examples`` (text, toxic).
-
-    The model is fitted on at most ``per_class`` examples of each label, of at
-    most ``longest`` bytes each, drawn by a hash of the text.  Ordinary words
-    are taken out of the toxic samples before the toxic dictionary is trained,
-    and that dictionary extends the ordinary one, so the two differ only in
-    what is typical of toxic text.  Without examples of both labels, the model
-    gives the share of toxic examples as every score.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4_000, longest: int = 30_000) -> ToxicityModel:
+    """Fit a model on ``docs`` (doc_id, text, ...) and ``labels`` (doc_id, toxic).
+
+    The model is fitted on at most ``per_class`` documents of each label, drawn
+    by a hash of the id; those of more than ``longest`` bytes are left out.
+    Only the drawn labels are sent to the documents, so no text is shuffled.
+    Ordinary words are taken out of the toxic samples before the toxic
+    dictionary is trained, and that dictionary extends the ordinary one, so the
+    two differ only in what is typical of toxic text.  Without documents of
+    both labels, the model gives the share of toxic labels as every score.
     """
-    usable = examples.where("text is not null and toxic in (0, 1)")
-    counts = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    drawn = [(bytes(r["text"]), label) for label in (0, 1) for r in
-             usable.where((F.col("toxic") == label) & (F.octet_length("text") <= longest))
-             .select(F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("draw"))
-             .orderBy("draw").limit(per_class).collect()]
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    draw = F.xxhash64("doc_id")
+    chosen = known.where("toxic = 0").orderBy(draw).limit(per_class).union(
+        known.where("toxic = 1").orderBy(draw).limit(per_class)).distinct()
+    drawn = [(bytes(r["text"]), r["toxic"]) for r in sorted(
+        docs.where(F.octet_length("text") <= longest).select("doc_id", F.col("text").cast("binary").alias("text"))
+        .join(F.broadcast(chosen), "doc_id").collect(), key=lambda r: (r["toxic"], r["doc_id"]))]
     texts, toxic = [t for t, _ in drawn], [label for _, label in drawn]
     if len(set(toxic)) < 2:
         return ToxicityModel(b"", b"", (counts.get(1, 0) / max(1, sum(counts.values())),))
