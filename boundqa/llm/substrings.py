@@ -147,8 +147,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         F.sum(F.when(F.col("at") != F.col("first"), F.expr("shiftleft(1L, i)")).otherwise(0)).alias("mask"))
     masks = stored(matched.union(spread), "masks")
 
-    firsts = different.join(masks, ["anchor", "piece"], "left").select(
-        "anchor", "piece", F.col("doc").alias("first_doc"), F.col("start").alias("first_start"), F.coalesce("mask", F.lit(0)).alias("mask"))
+    # Stored, so that the join below deals both its sides out anew and can split a passage that very many share.
+    firsts = stored(different.join(masks, ["anchor", "piece"], "left").select(
+        "anchor", "piece", F.col("doc").alias("first_doc"), F.col("start").alias("first_start"),
+        F.coalesce("mask", F.lit(0)).alias("mask")), "firsts")
     own = (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     return places.join(firsts, ["anchor", "piece"]).select(
         "doc", "start", F.when(own, F.col("mask")).otherwise(F.expr("shiftleft(1L, n) - 1")).alias("mask")).where("mask != 0")
