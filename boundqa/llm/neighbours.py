@@ -85,8 +85,13 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def search(ids: np.ndarray, x: np.ndarray, query_id: int, q: np.ndarray, near: np.ndarray, longest: float,
            reach: float, k: int, bound: float) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` of ``x`` for one query, given the squared projected distances ``near``."""
-    order = np.argsort(near, kind="stable")
+    """The best ``k`` of ``x`` for one query that are within ``bound``, the squared distance of its kth so far.
+
+    ``near`` are the squared projected distances.
+    """
+    inside = np.flatnonzero(near <= reach * bound + 1e-9)
+    order = inside[np.argsort(near[inside], kind="stable")]
+    least = (longest + q @ q - bound) / 2 - 1e-9  # what the query has found elsewhere already
     best_ids, best = np.zeros(0, np.int64), np.zeros(0)
     for at in range(0, len(order), STEP):
         if near[order[at]] > reach * bound + 1e-9:
@@ -99,7 +104,7 @@ def search(ids: np.ndarray, x: np.ndarray, query_id: int, q: np.ndarray, near: n
         best_ids, best = best_ids[first], best[first]
         if len(best) == k:
             bound = min(bound, max(longest + q @ q - 2 * best[-1], 0))
-    return best_ids, best
+    return best_ids[best >= least], best[best >= least]
 
 
 def usable(vectors: DataFrame, name: str) -> DataFrame:
@@ -172,6 +177,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, dims: int = 8,
                     again = pieces[at]
                     piece = np.concatenate([np.arange(p) for p in again]) if len(again) else again
                     row, at = np.repeat(row, again), np.repeat(at, again)
+                    home = batch["home"].to_numpy()
+                    other = (cells[at] != home[row]) | (piece != 0)
+                    row, at, piece = row[other], at[other], piece[other]
                 else:
                     row, at = np.arange(len(batch)), away.argmin(axis=1)
                     piece, bound = np.zeros(len(row), int), np.full(len(row), np.inf)
@@ -186,9 +194,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, dims: int = 8,
             found = found.sort_by("vec_id")
             ids, x = found["vec_id"].to_numpy(), matrix(found["vector"])
             points, q = index.value.vectors(x), matrix(wanted["vector"])
-            ends = index.value.queries(q)
+            ends, squares = index.value.queries(q), (points * points).sum(axis=1)
             for i, (query_id, bound) in enumerate(zip(wanted["query_id"].to_pylist(), wanted["bound"].to_pylist())):
-                near = ((points - ends[i]) ** 2).sum(axis=1)
+                near = squares + ends[i] @ ends[i] - 2 * (points @ ends[i])
                 best_ids, best = search(ids, x, query_id, q[i], near, longest, reach, k, bound)
                 out["query_id"].append(np.full(len(best), query_id))
                 out["vec_id"].append(best_ids)
@@ -199,14 +207,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, dims: int = 8,
     def searched(routed: DataFrame) -> DataFrame:
         here = shelved.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
         there = routed.withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int"))
-        found = here.groupBy("cell", "piece", "turn").cogroup(there.groupBy("cell", "piece", "turn")).applyInArrow(
+        return here.groupBy("cell", "piece", "turn").cogroup(there.groupBy("cell", "piece", "turn")).applyInArrow(
             look, "query_id long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
+    # A first look at the nearest cell bounds how far each query has to look in the others.
     target = "query_id long, vector array<double>, bound double, cell int, piece int"
-    first = searched(asked.mapInArrow(route(False), target)).where(F.col("rank") == k).select("query_id", "score")
-    bounds = asked.join(stored(first, "bounds"), "query_id", "left").select(
-        "query_id", "vector", F.coalesce(F.greatest(longest + squared - 2 * F.col("score"), F.lit(0.0)),
-                                         F.lit(float("inf"))).alias("bound"))
-    return searched(bounds.mapInArrow(route(True), target)).select("query_id", "rank", "vec_id", "score")
+    homes = stored(asked.mapInArrow(route(False), target), "homes")
+    near_home = stored(searched(homes), "found")
+    kth = ranked(near_home).where(F.col("rank") == k).select("query_id", "score")
+    farthest = F.greatest(longest + squared - 2 * F.col("score"), F.lit(0.0))
+    bounds = homes.drop("bound").join(kth, "query_id", "left").select(
+        "query_id", "vector", F.coalesce(farthest, F.lit(float("inf"))).alias("bound"), F.col("cell").alias("home"))
+    return ranked(near_home.union(searched(bounds.mapInArrow(route(True), target)))).select("query_id", "rank", "vec_id", "score")
