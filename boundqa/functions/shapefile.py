@@ -11,7 +11,6 @@ from __future__ import annotations
 import io
 import struct
 import zipfile
-import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -62,7 +61,7 @@ def read_zip(content: bytes) -> tuple[str | None, list[Member], dict[str, bytes]
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         infos = archive.infolist()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError):
+    except Exception:  # damaged bytes can raise almost anything; none of it may stop the job
         return "not_zip", [Member(None, None, "not_zip")], {}
     members, data, error = [], {}, None
     for info in infos:
@@ -70,8 +69,7 @@ def read_zip(content: bytes) -> tuple[str | None, list[Member], dict[str, bytes]
             payload = archive.read(info)
             members.append(Member(info.filename, len(payload), None))
             data[info.filename] = payload
-        except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, NotImplementedError,
-                RuntimeError, struct.error):
+        except Exception:
             members.append(Member(info.filename, None, "corrupt"))
             error = "corrupt"
     return error, members, data
