@@ -61,23 +61,25 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                    .select("conv_id", "message", "up", "score", F.lit(1).alias("length")), "replies")
     answered = reach.select("conv_id", F.col("up").alias("message")).where("message is not null").distinct()
     leaves = reach.join(answered, ["conv_id", "message"], "left_anti").select("conv_id", "message")
-    steps, open_before = [reach], None
-    while (still := reach.where("up is not null").count()) and still != open_before:
-        open_before = still
-        above = reach.select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"),
-                             F.col("score").alias("more"), F.col("length").alias("longer"))
-        reach = stored(reach.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "message", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")), "replies")
-        steps.append(reach)
+    # Only messages that have not reached their root yet are joined again.
+    ended, waiting, jumps, before = reach.where("up is null"), reach.where("up is not null"), [], None
+    while (still := waiting.count()) and still != before:
+        before = still
+        jumps.append(waiting.select("conv_id", "message", "up"))
+        above = ended.union(waiting).select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"),
+                                            F.col("score").alias("more"), F.col("length").alias("longer"))
+        reach = stored(waiting.join(above, ["conv_id", "up"]).select(
+            "conv_id", "message", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("length") + F.col("longer")).alias("length")), "replies")
+        ended, waiting = ended.union(reach.where("up is null")), reach.where("up is not null")
     ranked = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("length")), F.desc("length"), "message")
-    path = (reach.where("up is null").join(leaves, ["conv_id", "message"])
-            .withColumn("branch", F.row_number().over(ranked)).where(F.col("branch") <= branches)
-            .select("conv_id", "branch", "message"))
-    for step in steps[:-1]:
-        ups = step.where("up is not null").select("conv_id", "message", "up")
-        path = stored(path.union(path.join(ups, ["conv_id", "message"]).select("conv_id", "branch", "up")), "paths")
-    return path.join(reach.select("conv_id", "message", F.col("length").alias("depth")), ["conv_id", "message"])
+    path = stored(ended.join(leaves, ["conv_id", "message"])
+                  .withColumn("branch", F.row_number().over(ranked)).where(F.col("branch") <= branches)
+                  .select("conv_id", "branch", "message"), "paths")
+    # Far jumps first: few paths are long enough for them, so few rows are there to join until the last ones.
+    for jump in reversed(jumps):
+        path = path.union(stored(path.join(jump, ["conv_id", "message"]).select("conv_id", "branch", "up"), "paths"))
+    return path.join(ended.select("conv_id", "message", F.col("length").alias("depth")), ["conv_id", "message"])
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:

@@ -143,6 +143,30 @@ def test_best_branch_of_a_reply_tree(spark):
     assert rows_of(paths, "branch", "depth", "message") == [(1, 1, 1), (1, 2, 3), (1, 3, 5), (2, 1, 1), (2, 2, 2), (2, 3, 4)]
 
 
+def test_paths_of_deep_trees_match_a_walk(spark):
+    rng = random.Random(3)
+    parents = {("deep", i): i - 1 if i > 1 else None for i in range(1, 38)}
+    parents |= {("wide", i): rng.randrange(max(1, i - 4), i) if i > 1 else None for i in range(1, 60)}
+    parents |= {("circle", 1): 2, ("circle", 2): 1, ("circle", 3): 2, ("circle", 4): None, ("circle", 5): 99}
+    score = {key: float(rng.randrange(5)) for key in parents}
+    rows = [(*key, parent, score[key]) for key, parent in parents.items()]
+    expected = {}
+    for conv in ("deep", "wide", "circle"):
+        paths = []
+        for _, leaf in (k for k in parents if k[0] == conv and k[1] not in {p for (c, _), p in parents.items() if c == conv}):
+            path, at = [], leaf
+            while (conv, at) in parents and at not in path:
+                path.append(at)
+                at = parents[conv, at]
+            if (conv, at) not in parents:  # no circle
+                paths.append((-sum(score[conv, m] for m in path) / len(path), -len(path), leaf, path[::-1]))
+        for branch, (*_, path) in enumerate(sorted(paths)[:3], 1):
+            expected |= {(conv, branch, depth): m for depth, m in enumerate(path, 1)}
+    messages = spark.createDataFrame(rows, "conv_id string, message long, parent long, score double")
+    got = chat.best_paths(messages, branches=3).collect()
+    assert len(got) == len(expected) and {(r.conv_id, r.branch, r.depth): r.message for r in got} == expected
+
+
 def test_leaks_are_found_and_others_left_alone(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
