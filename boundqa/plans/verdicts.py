@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boundqa.functions import rules as R
@@ -95,10 +95,21 @@ def release_report_locations(spark: SparkSession, root: str, path: str | None =
     return write_report(report, path or new_output_dir(spark, "release-report"))
 
 
+#: Null is written as nothing and the empty text as two quotes, so both come back as they were.
 CSV_OPTIONS = {
-    "header": "true", "quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "nullValue": "", "encoding": "UTF-8",
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "", "lineSep": "\n", "encoding": "UTF-8",
 }
+#: Characters that Spark writes as % and their hexadecimal code in the folder names of partitions.
+ESCAPED_IN_FOLDERS = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
+
+
+def folder_name(column: str) -> Column:
+    """The folder that ``partitionBy`` gives a row's value of ``column``."""
+    name = F.col(column).cast("string")
+    for char in ESCAPED_IN_FOLDERS:
+        name = F.replace(name, F.lit(char), F.lit(f"%{ord(char):02X}"))
+    return F.concat(F.lit(f"{column}="), name)
 
 
 def write_report(report: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
@@ -115,7 +126,7 @@ def write_report(report: DataFrame, path: str, by: list[str] | None = None) -> D
         .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*by).csv(path)
     )
     base = path.rstrip("/")
-    loc = F.concat(F.lit(base + "/"), *[x for c in by for x in (F.lit(f"{c}="), F.col(c), F.lit("/"))])
+    loc = F.concat(F.lit(base + "/"), *[x for c in by for x in (folder_name(c), F.lit("/"))])
     return report.select(*by).distinct().withColumn("location", loc)
 
 
@@ -123,7 +134,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back with the schema it was written with."""
     schema = ", ".join(f"{c} {'bigint' if c in ('row_id', 'run_id') else 'string'}"
                        for c in REPORT_COLUMNS + ["run_id"])
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    # With another text for null than the empty one, Spark tells nothing from two quotes.
+    return spark.read.options(**CSV_OPTIONS | {"nullValue": "\0"}, multiLine="true").schema(schema).csv(path)
 
 
 def latest_passing_boundaries(spark: SparkSession, root: str) -> DataFrame:
