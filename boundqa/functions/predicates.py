@@ -14,6 +14,7 @@ import numpy as np
 
 _EPS = np.finfo(np.float64).eps / 2.0
 _CCW_ERRBOUND_A = (3.0 + 16.0 * _EPS) * _EPS
+_UNDERFLOW = 1e-290
 
 
 def _exact_sign(ax, ay, bx, by, cx, cy) -> int:
@@ -34,10 +35,13 @@ def orient(ax, ay, bx, by, cx, cy) -> np.ndarray:
         right = (ay - cy) * (bx - cx)
         det = left - right
         detsum = np.abs(left) + np.abs(right)
-        sign = np.sign(det).astype(np.int8)
+        sign = np.asarray(np.sign(det), dtype=np.int8)
         # Opposite signs (or a zero term) need no bound: the subtraction is then exact in sign.
         same = (left > 0) & (right > 0) | (left < 0) & (right < 0)
         uncertain = same & (np.abs(det) < _CCW_ERRBOUND_A * detsum)
+        # A product of nonzero factors that underflows has lost its value, perhaps its sign.
+        uncertain |= (np.abs(left) < _UNDERFLOW) & (ax != cx) & (by != cy)
+        uncertain |= (np.abs(right) < _UNDERFLOW) & (ay != cy) & (bx != cx)
         uncertain |= ~np.isfinite(det) & np.isfinite(ax) & np.isfinite(ay) & np.isfinite(bx) \
             & np.isfinite(by) & np.isfinite(cx) & np.isfinite(cy)
     idx = np.flatnonzero(uncertain)
