@@ -19,9 +19,13 @@ from boundqa.llm.common import stored
 from boundqa.session import ship_package
 
 #: Vectors in a piece of a cell that one task searches at once, and queries that meet them there.
-PIECE, QUERIES = 4_096, 20_000
-#: Vectors verified between two stopping tests.
+PIECE, QUERIES = 65_536, 20_000
+#: Least number of cells, so that small tables are searched in parallel too.
+CELLS = 16
+#: Vectors verified before the first stopping test; each later round verifies four times as many.
 STEP = 256
+#: Scores of (query, vector) that a task holds at once.
+SCORES = 2_000_000
 
 
 def chi_square_bound(certainty: float, dims: int) -> float:
@@ -83,28 +87,39 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def search(ids: np.ndarray, x: np.ndarray, query_id: int, q: np.ndarray, near: np.ndarray, longest: float,
-           reach: float, k: int, bound: float) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` of ``x`` for one query that are within ``bound``, the squared distance of its kth so far.
+def search(ids: np.ndarray, x: np.ndarray, points: np.ndarray, query_ids: np.ndarray, q: np.ndarray, ends: np.ndarray,
+           bounds: np.ndarray, longest: float, reach: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query_id, vec_id, score): the best ``k`` of ``x`` for each query that may be among its best of all.
 
-    ``near`` are the squared projected distances.
+    ``points`` and ``ends`` are the projected vectors and queries, ``bounds``
+    the squared distances of each query's kth neighbour so far, infinite where
+    there is none yet.  Such a query verifies its neighbours in the order of
+    projected distance until the next one is out of ``reach``.
     """
-    inside = np.flatnonzero(near <= reach * bound + 1e-9)
-    order = inside[np.argsort(near[inside], kind="stable")]
-    least = (longest + q @ q - bound) / 2 - 1e-9  # what the query has found elsewhere already
-    best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-    for at in range(0, len(order), STEP):
-        if near[order[at]] > reach * bound + 1e-9:
-            break
-        some = order[at:at + STEP]
-        some = some[ids[some] != query_id]
-        # Row sums, unlike a matrix product, give equal vectors equal scores.
-        best_ids, best = np.append(best_ids, ids[some]), np.append(best, (x[some] * q).sum(axis=1))
-        first = np.lexsort([best_ids, -best])[:k]
-        best_ids, best = best_ids[first], best[first]
-        if len(best) == k:
-            bound = min(bound, max(longest + q @ q - 2 * best[-1], 0))
-    return best_ids[best >= least], best[best >= least]
+    near = (points * points).sum(axis=1) + (ends * ends).sum(axis=1)[:, None] - 2 * (ends @ points.T)
+    scores = q @ x.T
+    scores[query_ids[:, None] == ids] = -np.inf
+    lengths, bounds = longest + (q * q).sum(axis=1), bounds.copy()
+    new, size = np.isinf(bounds), max(STEP, k)
+    unsure = np.flatnonzero(new)
+    while len(unsure) and len(ids) > k:
+        size = min(size, len(ids))
+        first = np.argpartition(near[unsure], size - 1, axis=1)[:, :size]
+        kth = np.partition(np.take_along_axis(scores[unsure], first, axis=1), size - k, axis=1)[:, size - k]
+        bounds[unsure] = np.maximum(lengths[unsure] - 2 * kth, 0)
+        last = near[unsure, first[:, -1]]
+        unsure = unsure[(last <= reach * bounds[unsure] + 1e-9) & (size < len(ids))]
+        size *= 4
+    least = (lengths - bounds) / 2 - 1e-9
+    within = new[:, None] | (near <= reach * bounds[:, None] + 1e-9)
+    row, at = np.nonzero(within & (scores >= least[:, None]) & (scores > -np.inf))
+    # Row sums, unlike a matrix product, give equal vectors equal scores.
+    exact = np.concatenate([np.zeros(0)] + [(x[at[i:i + STEP * k]] * q[row[i:i + STEP * k]]).sum(axis=1)
+                                            for i in range(0, len(at), STEP * k)])
+    order = np.lexsort([ids[at], -exact, row])
+    row, at, exact = row[order], at[order], exact[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return query_ids[row[best]], ids[at[best]], exact[best]
 
 
 def usable(vectors: DataFrame, name: str) -> DataFrame:
@@ -139,7 +154,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, dims: int = 8,
     squared = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v)
     longest = rows.agg(F.max(squared)).first()[0]
     sample = np.array([r["vector"] for r in rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").collect()])
-    depth = max(0, min(int(np.ceil(np.log2(n / PIECE * 4))), int(np.log2(max(1, len(sample) / 32)))))
+    depth = int(min(np.ceil(np.log2(max(CELLS, n / PIECE * 2))), np.log2(max(1, len(sample) / 32))))
     index = spark.sparkContext.broadcast(Projection(sample, longest, dims, depth))  # at most sample_rows / 16 splits
     reach = chi_square_bound(certainty, dims)
 
@@ -189,20 +204,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, dims: int = 8,
         return to_cells
 
     def look(found: pa.Table, wanted: pa.Table) -> pa.Table:
-        out = {"query_id": [], "vec_id": [], "score": []}
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(found) and len(wanted):
-            found = found.sort_by("vec_id")
             ids, x = found["vec_id"].to_numpy(), matrix(found["vector"])
-            points, q = index.value.vectors(x), matrix(wanted["vector"])
-            ends, squares = index.value.queries(q), (points * points).sum(axis=1)
-            for i, (query_id, bound) in enumerate(zip(wanted["query_id"].to_pylist(), wanted["bound"].to_pylist())):
-                near = squares + ends[i] @ ends[i] - 2 * (points @ ends[i])
-                best_ids, best = search(ids, x, query_id, q[i], near, longest, reach, k, bound)
-                out["query_id"].append(np.full(len(best), query_id))
-                out["vec_id"].append(best_ids)
-                out["score"].append(best)
-        kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
-        return pa.table({c: np.concatenate([np.zeros(0, kinds[c]), *v]).astype(kinds[c]) for c, v in out.items()})
+            query_ids, q, bounds = wanted["query_id"].to_numpy(), matrix(wanted["vector"]), wanted["bound"].to_numpy()
+            points, ends = index.value.vectors(x), index.value.queries(q)
+            many = max(1, SCORES // len(ids))
+            for i in range(0, len(q), many):
+                some = slice(i, i + many)
+                parts.append(search(ids, x, points, query_ids[some], q[some], ends[some], bounds[some], longest, reach, k))
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*parts)))))
 
     def searched(routed: DataFrame) -> DataFrame:
         here = shelved.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
