@@ -93,3 +93,17 @@ def crossing_point(ax, ay, bx, by, cx, cy, dx, dy) -> tuple[float, float]:
     rx, ry, sx, sy = bx - ax, by - ay, dx - cx, dy - cy
     t = ((cx - ax) * sy - (cy - ay) * sx) / (rx * sy - ry * sx)
     return float(ax + t * rx), float(ay + t * ry)
+
+
+def passes_through(tx, ty, ax, ay, bx, by, cx, cy, dx, dy) -> np.ndarray:
+    """Whether the path a-t-b goes from one side of the path c-t-d to the other at t.
+
+    Exact, as long as no two of the four directions are the same.
+    """
+    wide = orient(tx, ty, cx, cy, dx, dy)
+
+    def between(x, y):
+        after_c, before_d = orient(tx, ty, cx, cy, x, y) > 0, orient(tx, ty, x, y, dx, dy) > 0
+        return np.where(wide > 0, after_c & before_d, np.where(wide < 0, after_c | before_d, after_c))
+
+    return between(ax, ay) != between(bx, by)

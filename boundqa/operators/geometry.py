@@ -4,15 +4,18 @@ The OGC Simple Features rules are checked without a geometry library:
 
 1. Ring structure with array expressions: finite, closed, at least four points
    once consecutive repeats are dropped.
-2. Edge pairs: edges are exploded into the cells of a per-feature grid and
-   self-joined on (feature, cell), so each task compares only nearby edges and
-   a very detailed feature spreads over many cells.  Each candidate pair is
-   counted once (in the cell of the lower-left corner of the two boxes' overlap)
-   and classified exactly in Arrow batches.
-3. Containment by ray parity: each ring gets a probe vertex that lies on no
-   other ring; the probe is joined with the edges of its grid row and crossings
+2. Edge pairs: every edge lies in a few cells of a grid as coarse as the edge is
+   long, and edges are joined with those at least as long on (feature, grid,
+   cell).  So each task compares only nearby edges, and one long border does not
+   crowd the short ones into its cells.  Each candidate pair is counted once (in
+   the cell of the lower-left corner of the two boxes' overlap) and classified
+   exactly in Arrow batches.
+3. Rings that touch may also pass through each other there, which the order of
+   their edges around the point tells exactly.
+4. Containment by ray parity: each ring gets a probe vertex that lies on no
+   other ring; the probe is joined with the edges of its rows and crossings
    to its right are counted per target ring.
-4. Connected interior: the graph of rings and touch points must have no cycle.
+5. Connected interior: the graph of rings and touch points must have no cycle.
 
 Every feature row must carry ``fid``, a unique feature id.
 """
@@ -28,11 +31,12 @@ from pyspark.sql import types as T
 
 from boundqa.functions import geometry as G
 from boundqa.functions.predicates import orient
-from boundqa.functions.segments import CROSS, NONE, OVERLAP, TOUCH, classify
+from boundqa.functions.segments import CROSS, NONE, OVERLAP, TOUCH, classify, passes_through
 from boundqa.session import materialize, ship_package
 
-# Grid cell side in mean edge lengths.
-EDGES_PER_CELL = 1
+# Cell side of the finest grid, as a power of two; shorter edges share it.  Smaller
+# cells could not be told apart by a 64-bit index within the range of coordinates.
+FINEST = -50
 
 REASONS = [
     "non_finite", "unclosed_ring", "too_few_points", "self_intersection", "ring_crossing",
@@ -43,60 +47,46 @@ REASONS = [
 _EDGE_COLS = ["fid", "part", "ring", "k", "n_edges", "ax", "ay", "bx", "by"]
 
 
-def _ring_lengths(geometry: Column) -> Column:
-    """Lengths of all edges between consecutive finite vertices, over all rings."""
-    rings = F.flatten(geometry)
-    per_ring = F.transform(rings, lambda ring: F.transform(
-        G.consecutive_pairs(F.filter(ring, G.finite_point)),
-        lambda e: F.sqrt((e["b"]["x"] - e["a"]["x"]) ** 2 + (e["b"]["y"] - e["a"]["y"]) ** 2)))
-    return F.flatten(per_ring)
+def level_of(extent: Column) -> Column:
+    """The power of four, as an exponent of two, whose grid cells are at least as large as ``extent``."""
+    power = F.least(F.log2(extent), F.lit(1022.0))
+    return F.when(extent > 2.0 ** FINEST, 2 * F.ceil(power / 2).cast("int")).otherwise(FINEST)
 
 
-def with_grid(features: DataFrame) -> DataFrame:
-    """Adds the feature's grid: origin, square cell size and cells per axis.
+def cell_of(v: Column, level: Column) -> Column:
+    """Index of the cell that holds a coordinate in the grid of a level."""
+    return F.floor(v / F.pow(F.lit(2.0), level))
 
-    A boundary is a curve, so the cell side follows the edge length, not the
-    extent: about ``EDGES_PER_CELL`` mean edge lengths, and at least a 32nd of
-    the longest edge so that one long edge spans a bounded number of cells.
-    """
-    pts = G.all_points(F.col("geometry"))
-    finite_pts = F.filter(pts, G.finite_point)
-    xs = F.transform(finite_pts, lambda p: p["x"])
-    ys = F.transform(finite_pts, lambda p: p["y"])
-    out = features.withColumns({
-        "gx0": F.array_min(xs), "gy0": F.array_min(ys), "gx1": F.array_max(xs), "gy1": F.array_max(ys),
-        "_len": _ring_lengths(F.col("geometry")),
-    })
-    lens = F.col("_len")
-    total = F.aggregate(lens, F.lit(0.0), lambda acc, v: acc + v)
-    side = F.greatest(F.lit(EDGES_PER_CELL) * total / F.greatest(F.size(lens), F.lit(1)), F.array_max(lens) / 32)
-    side = F.when(side > 0, side).otherwise(F.lit(1.0))
-    out = out.withColumn("cs", side).drop("_len")
-    return out.withColumns({
-        "csx": F.col("cs"), "csy": F.col("cs"),
-        "gxn": (F.floor((F.col("gx1") - F.col("gx0")) / F.col("cs")) + 1).cast("int"),
-        "gyn": (F.floor((F.col("gy1") - F.col("gy0")) / F.col("cs")) + 1).cast("int"),
-    }).drop("cs")
+
+def cells_of(low: Column, high: Column, level: Column) -> Column:
+    """Indexes of all cells from ``low`` to ``high``; few if the level is that of their distance or coarser."""
+    return F.sequence(cell_of(low, level), cell_of(high, level))
 
 
-def cell_of(v: Column, origin: Column, size: Column, n: Column) -> Column:
-    """Grid index of a coordinate, clamped to the feature's n cells on that axis."""
-    idx = F.floor((v - origin) / size).cast("int")
-    return F.least(F.greatest(idx, F.lit(0)), n - 1)
+def in_rows(lines: DataFrame, low: str, high: str) -> DataFrame:
+    """Lines with the (level, row) of each row of their own grid that they reach from ``low`` to ``high``."""
+    placed = lines.withColumn("level", level_of(F.col(high) - F.col(low)))
+    return placed.withColumn("row", F.explode(cells_of(F.col(low), F.col(high), F.col("level"))))
+
+
+def probe_rows(points: DataFrame, y: str, lines: DataFrame) -> DataFrame:
+    """Points with the (level, row) in which lines of their feature may pass their height."""
+    levels = lines.groupBy("fid").agg(F.collect_set("level").alias("levels"))
+    placed = points.join(levels, "fid").withColumn("level", F.explode("levels")).drop("levels")
+    return placed.withColumn("row", cell_of(F.col(y), F.col("level")))
 
 
 def ring_rows(features: DataFrame) -> DataFrame:
     """One row per ring with structure flags and its vertices without consecutive repeats."""
-    grid = ["gx0", "gy0", "csx", "csy", "gxn", "gyn"]
     r = (
         features.filter(F.col("geometry").isNotNull())
-        .select("fid", *grid, F.posexplode("geometry").alias("part", "polygon"))
-        .select("fid", *grid, "part", F.posexplode("polygon").alias("ring", "pts"))
+        .select("fid", F.posexplode("geometry").alias("part", "polygon"))
+        .select("fid", "part", F.posexplode("polygon").alias("ring", "pts"))
     )
     pts = F.col("pts")
     clean = G.drop_repeats(pts)
     return r.select(
-        "fid", *grid, "part", "ring",
+        "fid", "part", "ring",
         G.ring_is_finite(pts).alias("finite"),
         G.ring_is_closed(pts).alias("closed"),
         (G.distinct_run_count(pts) >= 4).alias("enough"),
@@ -110,55 +100,60 @@ def edge_rows(rings: DataFrame) -> DataFrame:
     n = F.size(c)
     return (
         rings.filter(F.col("finite") & (n >= 2))
-        .select("fid", "gx0", "gy0", "csx", "csy", "gxn", "gyn", "part", "ring", (n - 1).alias("n_edges"),
+        .select("fid", "part", "ring", (n - 1).alias("n_edges"),
                 F.posexplode(G.consecutive_pairs(c)).alias("k", "e"))
-        .select("fid", "gx0", "gy0", "csx", "csy", "gxn", "gyn", "part", "ring", "n_edges", "k",
+        .select("fid", "part", "ring", "n_edges", "k",
                 F.col("e.a.x").alias("ax"), F.col("e.a.y").alias("ay"),
                 F.col("e.b.x").alias("bx"), F.col("e.b.y").alias("by"))
     )
 
 
-def _cell_x(v: Column) -> Column:
-    return cell_of(v, F.col("gx0"), F.col("csx"), F.col("gxn"))
-
-
-def _cell_y(v: Column) -> Column:
-    return cell_of(v, F.col("gy0"), F.col("csy"), F.col("gyn"))
-
-
-def _edge_cells(edges: DataFrame) -> DataFrame:
+def _placed_edges(edges: DataFrame) -> DataFrame:
+    """Edges with their boxes and the level of the grid that suits their length."""
     e = edges.withColumns({
         "minx": F.least("ax", "bx"), "maxx": F.greatest("ax", "bx"),
         "miny": F.least("ay", "by"), "maxy": F.greatest("ay", "by"),
-        # Line through the edge as la*x + lb*y = lc, for the cheap side test of the pair join.
-        "la": F.col("by") - F.col("ay"), "lb": F.col("ax") - F.col("bx"),
     })
-    e = e.withColumn("lc", F.col("la") * F.col("ax") + F.col("lb") * F.col("ay"))
-    e = e.withColumn("cx", F.explode(F.sequence(_cell_x(F.col("minx")), _cell_x(F.col("maxx")))))
-    return e.withColumn("cy", F.explode(F.sequence(_cell_y(F.col("miny")), _cell_y(F.col("maxy")))))
+    return e.withColumn("own", level_of(F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))))
+
 
+def _in_cells(edges: DataFrame) -> DataFrame:
+    """One row for each cell that an edge's box reaches in the grid of its ``level``."""
+    e = edges.withColumn("cx", F.explode(cells_of(F.col("minx"), F.col("maxx"), F.col("level"))))
+    return e.withColumn("cy", F.explode(cells_of(F.col("miny"), F.col("maxy"), F.col("level"))))
 
-# Relative bound on the rounding error of the side test la*x + lb*y - lc.  It is
-# far above the few roundings involved, so a larger value is always proven.
-SIDE_ERROR_BOUND = 1e-13
 
+def placed_pairs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges as searchers, in all grids of their feature as coarse as theirs or coarser, and in their own grid only."""
+    placed = _placed_edges(edges)
+    levels = placed.groupBy("fid").agg(F.collect_set("own").alias("levels"))
+    searchers = placed.join(levels, "fid").withColumn(
+        "level", F.explode(F.filter("levels", lambda v: v >= F.col("own")))).drop("levels")
+    return _in_cells(searchers), _in_cells(placed.withColumn("level", F.col("own")))
 
-def _side(edge, x: Column, y: Column) -> tuple[Column, Column]:
-    """(value, error bound) of the side of point (x, y) against an edge's line."""
-    ux, uy = edge("la") * x, edge("lb") * y
-    return ux + uy - edge("lc"), F.lit(SIDE_ERROR_BOUND) * (F.abs(ux) + F.abs(uy) + F.abs(edge("lc")))
+
+# The rounded turn of three points is right in sign beyond this share of its two
+# products (a little over Shewchuk's bound), and where no product underflows.
+TURN_ERROR, TURN_LEAST = 4e-16, 1e-290
+
+
+def _turn(edge, p) -> tuple[Column, Column]:
+    """(value, error bound) of the turn from an edge to point p, from differences to that point."""
+    left = (edge("ax") - p[0]) * (edge("by") - p[1])
+    right = (edge("ay") - p[1]) * (edge("bx") - p[0])
+    return F.nanvl(left - right, F.lit(0.0)), F.lit(TURN_ERROR) * (F.abs(left) + F.abs(right)) + F.lit(TURN_LEAST)
 
 
 def _same_side(edge, p, q) -> Column:
     """Both points are proven strictly on the same side of the edge's line."""
-    (s1, b1), (s2, b2) = _side(edge, *p), _side(edge, *q)
+    (s1, b1), (s2, b2) = _turn(edge, p), _turn(edge, q)
     return ((s1 > b1) & (s2 > b2)) | ((s1 < -b1) & (s2 < -b2))
 
 
 def _off_line(edge, p) -> Column:
     """The point is proven not on the edge's line."""
-    s1, b1 = _side(edge, *p)
-    return F.abs(s1) > b1
+    value, bound = _turn(edge, p)
+    return F.abs(value) > bound
 
 
 _PAIR_SCHEMA = (
@@ -183,13 +178,12 @@ def _classify_batches(batches):
 def edge_pairs(edges: DataFrame) -> DataFrame:
     """Pairs of edges of one feature that share at least one point, classified exactly.
 
-    Candidate pairs come from a self-join on (feature, cell) with overlapping
-    boxes; the pair is kept only in the cell holding the lower-left corner of
-    the two boxes' overlap, so it is classified once.
+    Each edge looks for those at least as long as itself, in the cells of their
+    grids.  A pair with overlapping boxes is kept only in the cell holding the
+    lower-left corner of the overlap, so it is classified once.
     """
     ship_package(edges.sparkSession)
-    cells = _edge_cells(edges)
-    l, r = cells.alias("l"), cells.alias("r")
+    l, r = (side.alias(name) for side, name in zip(placed_pairs(edges), "lr"))
 
     def lc(name):
         return F.col(f"l.{name}")
@@ -201,8 +195,8 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
         (lc("ring") < rc("ring")) | ((lc("ring") == rc("ring")) & (lc("k") < rc("k")))))
     overlap = (lc("minx") <= rc("maxx")) & (rc("minx") <= lc("maxx")) \
         & (lc("miny") <= rc("maxy")) & (rc("miny") <= lc("maxy"))
-    home = (lc("cx") == cell_of(F.greatest(lc("minx"), rc("minx")), lc("gx0"), lc("csx"), lc("gxn"))) \
-        & (lc("cy") == cell_of(F.greatest(lc("miny"), rc("miny")), lc("gy0"), lc("csy"), lc("gyn")))
+    home = (lc("cx") == cell_of(F.greatest(lc("minx"), rc("minx")), lc("level"))) \
+        & (lc("cy") == cell_of(F.greatest(lc("miny"), rc("miny")), lc("level")))
     # Drop, inside the JVM, pairs whose rounded orientations already prove the
     # answer: disjoint segments, and neighbouring edges of a ring that are not
     # collinear (they share only their common vertex).  Only real or undecided
@@ -210,17 +204,25 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
     pa, pb = (lc("ax"), lc("ay")), (lc("bx"), lc("by"))
     pc, pd = (rc("ax"), rc("ay")), (rc("bx"), rc("by"))
     same_ring = (lc("part") == rc("part")) & (lc("ring") == rc("ring"))
-    step = rc("k") - lc("k")
+    step = F.abs(rc("k") - lc("k"))
+    later, earlier = lc("k") > rc("k"), lc("k") < rc("k")
+    last = lc("n_edges") - 1
     apart = _same_side(lc, pc, pd) | _same_side(rc, pa, pb)
     # Neighbours share one vertex; they meet elsewhere only if collinear, which
     # the far end of the later edge (or the start of the closing edge) rules out.
-    plain_corner = same_ring & (((step == 1) & _off_line(lc, pd))
-                                | ((lc("k") == 0) & (rc("k") == lc("n_edges") - 1) & _off_line(lc, pc)))
+    plain_corner = same_ring & (
+        (((step == 1) & earlier) | ((step == last) & later)) & _off_line(lc, pd)
+        | (((step == 1) & later) | ((step == last) & earlier)) & _off_line(lc, pc))
     # Cheap tests first: the conjunction is evaluated left to right and stops early.
-    cond = ((lc("fid") == rc("fid")) & (lc("cx") == rc("cx")) & (lc("cy") == rc("cy"))
-            & first & overlap & home & ~plain_corner & ~apart)
-    cand = l.join(r, cond, "inner").select(
-        lc("fid").alias("fid"), lc("part").alias("p1"), lc("ring").alias("r1"), lc("k").alias("k1"),
+    cond = ((lc("fid") == rc("fid")) & (lc("level") == rc("level")) & (lc("cx") == rc("cx")) & (lc("cy") == rc("cy"))
+            & ((lc("own") < rc("own")) | first) & overlap & home & ~plain_corner & ~apart)
+    found = l.join(r, cond, "inner")
+    edge = ["part", "ring", "k", "n_edges", "ax", "ay", "bx", "by"]
+    one, other = (F.struct(*[side(c).alias(c) for c in edge]) for side in (lc, rc))
+    found = found.select(lc("fid").alias("fid"), F.when(first, one).otherwise(other).alias("l"),
+                         F.when(first, other).otherwise(one).alias("r"))
+    cand = found.select(
+        "fid", lc("part").alias("p1"), lc("ring").alias("r1"), lc("k").alias("k1"),
         lc("n_edges").alias("n1"), rc("part").alias("p2"), rc("ring").alias("r2"), rc("k").alias("k2"),
         F.lit(0).alias("kind"), *(F.lit(0.0).alias(c) for c in ("px", "py", "qx", "qy")),
         lc("ax").alias("ax"), lc("ay").alias("ay"), lc("bx").alias("bx"), lc("by").alias("by"),
@@ -251,6 +253,31 @@ def touch_points(pairs: DataFrame) -> DataFrame:
     return t.select("fid", "p1", "r1", "p2", "r2", "px", "py").distinct()
 
 
+@F.pandas_udf(T.BooleanType())
+def _passes(tx: pd.Series, ty: pd.Series, ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series,
+            cx: pd.Series, cy: pd.Series, dx: pd.Series, dy: pd.Series) -> pd.Series:
+    return pd.Series(passes_through(*(v.to_numpy() for v in (tx, ty, ax, ay, bx, by, cx, cy, dx, dy))))
+
+
+def passing_flags(pairs: DataFrame) -> DataFrame:
+    """Per feature: rings of one polygon, or of two, that pass through each other at a vertex."""
+    point = F.struct(F.col("px").alias("x"), F.col("py").alias("y"))
+
+    def rays(*ends):
+        found = F.array(*[F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in ends])
+        return F.filter(found, lambda p: p != point)
+
+    # A simple ring has two edge ends around the point, so the least and the greatest are both.
+    one, other = rays(("ax", "ay"), ("bx", "by")), rays(("cx", "cy"), ("dx", "dy"))
+    met = pairs.filter((F.col("kind") == TOUCH) & ((F.col("p1") != F.col("p2")) | (F.col("r1") != F.col("r2"))))
+    ends = met.groupBy("fid", "p1", "r1", "p2", "r2", "px", "py").agg(
+        F.min(F.array_min(one)).alias("a"), F.max(F.array_max(one)).alias("b"),
+        F.min(F.array_min(other)).alias("c"), F.max(F.array_max(other)).alias("d"))
+    passed = ends.filter(_passes("px", "py", "a.x", "a.y", "b.x", "b.y", "c.x", "c.y", "d.x", "d.y"))
+    return passed.groupBy("fid").agg(F.bool_or(F.col("p1") == F.col("p2")).alias("rings_pass"),
+                                     F.bool_or(F.col("p1") != F.col("p2")).alias("polygons_pass"))
+
+
 @F.pandas_udf(T.IntegerType())
 def orient_sign(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series,
                 cx: pd.Series, cy: pd.Series) -> pd.Series:
@@ -288,19 +315,18 @@ def probes(rings: DataFrame, touches: DataFrame) -> DataFrame:
     return plain.unionByName(chosen)
 
 
-def inside_pairs(probe_points: DataFrame, edges: DataFrame, grid: DataFrame) -> DataFrame:
+def inside_pairs(probe_points: DataFrame, edges: DataFrame) -> DataFrame:
     """(fid, part, ring, t_part, t_ring) where the probe of the ring lies inside the target ring.
 
-    The probe joins the edges of its grid row only; a ray to +x crosses an edge
+    The probe joins the edges near its height only; a ray to +x crosses an edge
     when the edge straddles the probe's y (half-open) and the probe is on its
     inner side, decided exactly.
     """
-    bands = edges.withColumn(
-        "band", F.explode(F.sequence(_cell_y(F.least("ay", "by")), _cell_y(F.greatest("ay", "by"))))
-    ).select("fid", "band", F.col("part").alias("t_part"), F.col("ring").alias("t_ring"), "ax", "ay", "bx", "by")
-    p = probe_points.join(grid, "fid").withColumn("band", _cell_y(F.col("py"))).select(
-        "fid", "band", "part", "ring", "px", "py")
-    j = p.join(bands, ["fid", "band"]).filter(
+    lines = in_rows(edges.select(
+        "fid", F.col("part").alias("t_part"), F.col("ring").alias("t_ring"), "ax", "ay", "bx", "by",
+        F.least("ay", "by").alias("low"), F.greatest("ay", "by").alias("high")).filter("low < high"), "low", "high")
+    p = probe_rows(probe_points, "py", lines)
+    j = p.join(lines, ["fid", "level", "row"]).filter(
         ~((F.col("part") == F.col("t_part")) & (F.col("ring") == F.col("t_ring")))
         & ((F.col("ay") <= F.col("py")) != (F.col("by") <= F.col("py"))))
     o = orient_sign("ax", "ay", "bx", "by", "px", "py")
@@ -352,16 +378,17 @@ def _cycle_groups(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def connectivity(touches: DataFrame) -> DataFrame:
-    """Per polygon: number of ring-to-ring touch edges and whether the touch graph has a cycle.
+    """Per polygon: number of points where rings touch and whether the touch graph has a cycle.
 
     The graph has rings and touch points as nodes, so several rings meeting at
     one point do not form a cycle, while two rings touching at two points do.
-    Only polygons with at least two touch edges can hold a cycle, so only those
+    Only polygons where rings touch at least twice can hold a cycle, so only those
     go through the grouped Python step.
     """
     same = touches.filter(F.col("p1") == F.col("p2"))
-    counted = same.groupBy("fid", "p1").agg(F.count(F.lit(1)).alias("touches"))
-    multi = same.join(counted.filter(F.col("touches") >= 2).select("fid", "p1"), ["fid", "p1"], "left_semi")
+    counted = same.groupBy("fid", "p1").agg(
+        F.count_distinct("px", "py").alias("touches"), F.count(F.lit(1)).alias("meetings"))
+    multi = same.join(counted.filter(F.col("meetings") >= 2).select("fid", "p1"), ["fid", "p1"], "left_semi")
     cyc = multi.groupBy("fid", "p1").applyInPandas(_cycle_groups, "fid bigint, part int, cyclic boolean")
     return counted.withColumnRenamed("p1", "part").join(cyc, ["fid", "part"], "left").select(
         "fid", "part", "touches", F.coalesce("cyclic", F.lit(False)).alias("cyclic"))
@@ -370,13 +397,12 @@ def connectivity(touches: DataFrame) -> DataFrame:
 def validity(features: DataFrame) -> DataFrame:
     """(fid, is_valid, reason) for every feature row; null geometry gives null."""
     ship_package(features.sparkSession)
-    f = materialize(with_grid(features.select("fid", "geometry")))
-    grid = f.select("fid", "gx0", "gy0", "csx", "csy", "gxn", "gyn")
+    f = materialize(features.select("fid", "geometry"))
     rings = materialize(ring_rows(f))
     edges = edge_rows(rings)
     pairs = materialize(edge_pairs(edges))
     touches = materialize(touch_points(pairs))
-    inside = inside_pairs(probes(rings, touches), edges, grid)
+    inside = inside_pairs(probes(rings, touches), edges)
     structure = rings.groupBy("fid").agg(
         (~F.bool_and("finite")).alias("non_finite"),
         (~F.bool_and("closed")).alias("unclosed_ring"),
@@ -387,9 +413,15 @@ def validity(features: DataFrame) -> DataFrame:
         f.select("fid", F.col("geometry").isNull().alias("null_shape"))
         .join(structure, "fid", "left")
         .join(pair_flags(pairs).drop("bad_pairs", "ring_crossings"), "fid", "left")
+        .join(passing_flags(pairs), "fid", "left")
         .join(containment_flags(rings, inside), "fid", "left")
         .join(conn, "fid", "left")
     )
+    no = F.lit(False)
+    flags = flags.withColumns({
+        "ring_crossing": F.coalesce("ring_crossing", no) | F.coalesce("rings_pass", no),
+        "overlapping_polygons": F.coalesce("overlapping_polygons", no) | F.coalesce("polygons_pass", no),
+    })
     reason = F.lit(None).cast("string")
     for name in reversed(REASONS):
         reason = F.when(F.coalesce(F.col(name), F.lit(False)), F.lit(name)).otherwise(reason)
@@ -403,7 +435,7 @@ def validity(features: DataFrame) -> DataFrame:
 def self_intersections(features: DataFrame) -> DataFrame:
     """Per finite feature: touching non-consecutive edge pairs of one ring, and ring crossings."""
     ship_package(features.sparkSession)
-    f = with_grid(features.select("fid", "geometry"))
+    f = features.select("fid", "geometry")
     rings = materialize(ring_rows(f))
     finite = rings.groupBy("fid").agg(F.bool_and("finite").alias("all_finite")).filter("all_finite")
     counts = pair_flags(edge_pairs(edge_rows(rings))).select("fid", "bad_pairs", "ring_crossings")
@@ -413,9 +445,9 @@ def self_intersections(features: DataFrame) -> DataFrame:
 
 
 def interior_connectivity(features: DataFrame) -> DataFrame:
-    """One row per polygon: touch edges between its rings and whether its interior is connected."""
+    """One row per polygon: points where its rings touch and whether its interior is connected."""
     ship_package(features.sparkSession)
-    f = with_grid(features.select("fid", "geometry"))
+    f = features.select("fid", "geometry")
     rings = materialize(ring_rows(f))
     touches = touch_points(edge_pairs(edge_rows(rings)))
     conn = connectivity(materialize(touches))

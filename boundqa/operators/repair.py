@@ -9,7 +9,7 @@ Steps, all over the edge table of the invalid features:
    grid-cell pair join as the validity check), and equal pieces are merged
    into one segment with a net direction count.
 3. The winding number next to each segment comes from a ray cast from its
-   midpoint against the segments of its grid row (a join and a sum).  A
+   midpoint against the segments near its height (a join and a sum).  A
    segment is kept, directed with the region on its left, when the region
    "winding number >= 1" lies on exactly one of its sides.
 4. Kept segments are chained into rings per feature, holes are placed in their
@@ -31,15 +31,13 @@ from boundqa.functions.segments import OVERLAP
 from boundqa.operators import geometry as GV
 from boundqa.session import materialize, ship_package
 
-_GRID = ["gx0", "gy0", "csx", "csy", "gxn", "gyn"]
-
 
 def oriented_rings(features: DataFrame) -> DataFrame:
     """Finite, de-duplicated, closed rings, shells positive and holes negative."""
     r = (
         features.filter(F.col("geometry").isNotNull())
-        .select("fid", *_GRID, F.posexplode("geometry").alias("part", "polygon"))
-        .select("fid", *_GRID, "part", F.posexplode("polygon").alias("ring", "pts"))
+        .select("fid", F.posexplode("geometry").alias("part", "polygon"))
+        .select("fid", "part", F.posexplode("polygon").alias("ring", "pts"))
     )
     d = G.drop_repeats(F.filter(F.col("pts"), G.finite_point))
     r = r.withColumn("dedup", d)
@@ -50,7 +48,7 @@ def oriented_rings(features: DataFrame) -> DataFrame:
     r = r.withColumn("area", G.ring_area(F.col("closed_pts")))
     flip = ((F.col("ring") == 0) & (F.col("area") < 0)) | ((F.col("ring") > 0) & (F.col("area") > 0))
     return r.select(
-        "fid", *_GRID, "part", "ring", F.lit(True).alias("finite"),
+        "fid", "part", "ring", F.lit(True).alias("finite"),
         F.when(flip, F.reverse("closed_pts")).otherwise(F.col("closed_pts")).alias("clean"))
 
 
@@ -91,35 +89,30 @@ def split_segments(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     chain = F.concat(F.array(start), F.coalesce(F.col("cuts"), F.array().cast("array<struct<t:double,x:double,y:double>>")), F.array(end))
     pts = F.transform(chain, lambda c: F.struct(c["x"].alias("x"), c["y"].alias("y")))
     e = e.withColumn("chain", pts)
-    p = e.select("fid", *_GRID, F.explode(G.consecutive_pairs(F.col("chain"))).alias("p")).select(
-        "fid", *_GRID, F.col("p.a.x").alias("x1"), F.col("p.a.y").alias("y1"),
+    p = e.select("fid", F.explode(G.consecutive_pairs(F.col("chain"))).alias("p")).select(
+        "fid", F.col("p.a.x").alias("x1"), F.col("p.a.y").alias("y1"),
         F.col("p.b.x").alias("x2"), F.col("p.b.y").alias("y2"))
     p = p.filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
     up = (F.col("y1") < F.col("y2")) | ((F.col("y1") == F.col("y2")) & (F.col("x1") < F.col("x2")))
     p = p.select(
-        "fid", *_GRID,
+        "fid",
         F.when(up, F.col("x1")).otherwise(F.col("x2")).alias("lox"),
         F.when(up, F.col("y1")).otherwise(F.col("y2")).alias("loy"),
         F.when(up, F.col("x2")).otherwise(F.col("x1")).alias("hix"),
         F.when(up, F.col("y2")).otherwise(F.col("y1")).alias("hiy"),
         F.when(up, 1).otherwise(-1).alias("sign"))
-    return p.groupBy("fid", *_GRID, "lox", "loy", "hix", "hiy").agg(F.sum("sign").alias("net")).filter(F.col("net") != 0)
+    return p.groupBy("fid", "lox", "loy", "hix", "hiy").agg(F.sum("sign").alias("net")).filter(F.col("net") != 0)
 
 
 def kept_boundary(segments: DataFrame) -> DataFrame:
     """Directed boundary segments of the region with winding number >= 1 (region on the left)."""
-    def cell_y(v):
-        return GV.cell_of(v, F.col("gy0"), F.col("csy"), F.col("gyn"))
-
     mids = segments.select(
         "fid", "lox", "loy", "hix", "hiy", "net",
-        ((F.col("lox") + F.col("hix")) / 2).alias("mx"), ((F.col("loy") + F.col("hiy")) / 2).alias("my"),
-        cell_y((F.col("loy") + F.col("hiy")) / 2).alias("band"))
-    targets = segments.select(
-        "fid", F.explode(F.sequence(cell_y(F.col("loy")), cell_y(F.col("hiy")))).alias("band"),
-        F.col("lox").alias("tlx"), F.col("loy").alias("tly"), F.col("hix").alias("thx"),
-        F.col("hiy").alias("thy"), F.col("net").alias("tnet"))
-    j = mids.join(targets, ["fid", "band"]).filter(
+        ((F.col("lox") + F.col("hix")) / 2).alias("mx"), ((F.col("loy") + F.col("hiy")) / 2).alias("my"))
+    targets = GV.in_rows(segments.filter("loy < hiy").select(
+        "fid", F.col("lox").alias("tlx"), F.col("loy").alias("tly"), F.col("hix").alias("thx"),
+        F.col("hiy").alias("thy"), F.col("net").alias("tnet")), "tly", "thy")
+    j = GV.probe_rows(mids, "my", targets).join(targets, ["fid", "level", "row"]).filter(
         (F.col("tly") <= F.col("my")) & (F.col("my") < F.col("thy"))
         & ~((F.col("tlx") == F.col("lox")) & (F.col("tly") == F.col("loy"))
             & (F.col("thx") == F.col("hix")) & (F.col("thy") == F.col("hiy"))))
@@ -209,7 +202,7 @@ REPAIRED_SCHEMA = "fid bigint, geometry array<array<array<struct<x:double,y:doub
 def repair(features: DataFrame) -> DataFrame:
     """(fid, geometry, area) for each feature row given: the winding-rule repair of its geometry."""
     ship_package(features.sparkSession)
-    f = materialize(GV.with_grid(features.select("fid", "geometry")))
+    f = materialize(features.select("fid", "geometry"))
     rings = oriented_rings(f)
     edges = materialize(GV.edge_rows(rings))
     pairs = GV.edge_pairs(edges)

@@ -42,6 +42,15 @@ CASES = {
     "too_few": ([[[(0, 0), (0, 1), (0, 1), (0, 0)]]], "too_few_points"),
     "nan_vertex": ([[[(0, 0), (0, 1), (NAN, 1), (1, 0), (0, 0)]]], "non_finite"),
     "collapsed": ([[[(0, 0), (1, 1), (2, 2), (1, 1), (0, 0)]]], "self_intersection"),
+    "touch_near_origin": ([[[(-30.260293930768967, -20.878923267126083), (50.433823853731155, 34.79820695519447),
+                             (3.127123683691025, 17.04640656709671), (2.384185791015625e-07, 5.662441253662109e-07),
+                             (-17.046405762434006, 3.127124011516571), (-30.260293930768967, -20.878923267126083)]]],
+                          "self_intersection"),
+    "part_enters_at_vertices": ([[[(0, 0), (0, 2), (2, 2), (2, 0), (0, 0)]],
+                                 [[(2, 1.5), (3, 1), (2, 0.5), (1, 1), (2, 1.5)]]], "overlapping_polygons"),
+    "part_leaves_lake_at_vertices": ([[[(0, 0), (0, 9), (9, 9), (9, 0), (0, 0)], [(1, 1), (5, 1), (5, 5), (1, 5), (1, 1)]],
+                                      [[(5, 4), (4, 3), (5, 2), (6, 3), (5, 4)]]], "overlapping_polygons"),
+    "tiny_parts_far_apart": ([[[(x, 0), (x, 1e-8), (x + 1e-8, 1e-8), (x + 1e-8, 0), (x, 0)]] for x in (-179, 179)], None),
     "three_rings_one_point": ([[[(0, 0), (0, 4), (4, 4), (4, 0), (0, 0)],
                                 [(0, 2), (1, 3), (1, 1), (0, 2)]]], None),
 }
@@ -149,7 +158,31 @@ def test_decoded_features_agree_with_jts(spark, which):
 def test_pair_search_is_an_equi_join(spark):
     """The edge pair search joins on (feature, cell): no cartesian product or nested loop."""
     df = _frame(spark, [CASES["bowtie"][0], CASES["nested_holes"][0]])
-    edges = GV.edge_rows(GV.ring_rows(GV.with_grid(df)))
+    edges = GV.edge_rows(GV.ring_rows(df))
     plan = GV.edge_pairs(edges)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_parts_that_share_vertices_agree_with_jts(spark):
+    rng = random.Random(4)
+    corners = [(x, y) for x in range(5) for y in range(5)]
+    shapes = []
+    for _ in range(300):
+        parts = [rng.sample(corners, rng.choice([3, 4])) for _ in range(2)]
+        shapes.append([[ring + ring[:1]] for ring in parts])
+    got = {r.fid: r.is_valid for r in GV.validity(_frame(spark, shapes)).collect()}
+    jts = Jts(spark)
+    expected = {i: jts.is_valid(shape) for i, shape in enumerate(shapes)}
+    assert 0 < sum(expected.values()) < len(shapes)
+    assert got == expected
+
+
+def test_long_border_does_not_crowd_the_search(spark):
+    """Four times the coast edges beside one long edge give about four times the pairs to compare."""
+    def compared(n):
+        coast = [(-180 + 360 * i / n, 50 + (i * 7919 % 101) * 9 / n) for i in range(n + 1)]
+        sides = GV.placed_pairs(GV.edge_rows(GV.ring_rows(_frame(spark, [[[coast + coast[:1]]]]))))
+        return sides[0].join(sides[1].select("fid", "level", "cx", "cy"), ["fid", "level", "cx", "cy"]).count()
+
+    assert compared(8_000) < 6 * compared(2_000)
