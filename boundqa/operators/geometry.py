@@ -118,9 +118,10 @@ def _placed_edges(edges: DataFrame) -> DataFrame:
 
 
 def _in_cells(edges: DataFrame) -> DataFrame:
-    """One row for each cell that an edge's box reaches in the grid of its ``level``."""
-    e = edges.withColumn("cx", F.explode(cells_of(F.col("minx"), F.col("maxx"), F.col("level"))))
-    return e.withColumn("cy", F.explode(cells_of(F.col("miny"), F.col("maxy"), F.col("level"))))
+    """One row for each cell (cx, cy) that an edge's box reaches in the grid of its ``level``; (x0, y0) is the first."""
+    e = edges.withColumns({"x0": cell_of(F.col("minx"), F.col("level")), "y0": cell_of(F.col("miny"), F.col("level"))})
+    e = e.withColumn("cx", F.explode(F.sequence("x0", cell_of(F.col("maxx"), F.col("level")))))
+    return e.withColumn("cy", F.explode(F.sequence("y0", cell_of(F.col("maxy"), F.col("level")))))
 
 
 def placed_pairs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -195,8 +196,7 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
         (lc("ring") < rc("ring")) | ((lc("ring") == rc("ring")) & (lc("k") < rc("k")))))
     overlap = (lc("minx") <= rc("maxx")) & (rc("minx") <= lc("maxx")) \
         & (lc("miny") <= rc("maxy")) & (rc("miny") <= lc("maxy"))
-    home = (lc("cx") == cell_of(F.greatest(lc("minx"), rc("minx")), lc("level"))) \
-        & (lc("cy") == cell_of(F.greatest(lc("miny"), rc("miny")), lc("level")))
+    home = (lc("cx") == F.greatest(lc("x0"), rc("x0"))) & (lc("cy") == F.greatest(lc("y0"), rc("y0")))
     # Drop, inside the JVM, pairs whose rounded orientations already prove the
     # answer: disjoint segments, and neighbouring edges of a ring that are not
     # collinear (they share only their common vertex).  Only real or undecided
@@ -215,7 +215,7 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
         | (((step == 1) & later) | ((step == last) & earlier)) & _off_line(lc, pc))
     # Cheap tests first: the conjunction is evaluated left to right and stops early.
     cond = ((lc("fid") == rc("fid")) & (lc("level") == rc("level")) & (lc("cx") == rc("cx")) & (lc("cy") == rc("cy"))
-            & ((lc("own") < rc("own")) | first) & overlap & home & ~plain_corner & ~apart)
+            & overlap & home & ((lc("own") < rc("own")) | first) & ~plain_corner & ~apart)
     found = l.join(r, cond, "inner")
     edge = ["part", "ring", "k", "n_edges", "ax", "ay", "bx", "by"]
     one, other = (F.struct(*[side(c).alias(c) for c in edge]) for side in (lc, rc))

@@ -16,18 +16,13 @@ def flag(rule: str) -> str:
     return f"fail_{rule}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a lookup only after checking it is small; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def with_expected_path(loaded: DataFrame) -> DataFrame:
     return loaded.withColumn("rel_path", R.expected_path(F.col("boundary_level"), F.col("file_name")))
 
 
 def iso_flags(loaded: DataFrame, codes: DataFrame) -> DataFrame:
-    """Adds ``code`` and ``fail_iso_unknown``; the lookup of a few hundred codes is broadcast."""
-    lookup = bounded_broadcast(codes.select("alpha3").withColumn("_known", F.lit(True)), 100_000)
+    """Adds ``code`` and ``fail_iso_unknown``."""
+    lookup = codes.select("alpha3").withColumn("_known", F.lit(True))
     out = loaded.withColumn("code", R.iso_code(F.col("file_name")))
     return (
         out.join(lookup, out.code == lookup.alpha3, "left")

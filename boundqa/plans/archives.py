@@ -212,16 +212,22 @@ def duplicate_archives(spark: SparkSession, root: str) -> DataFrame:
 def release_diff(spark: SparkSession, root: str, old: str | None = None, new: str | None = None) -> DataFrame:
     """Files added, removed, changed or kept between two releases.
 
-    Without names, the two lowest release names that have files are compared,
-    so the job runs on any set of tables.  Only the two releases are read.
+    With one name, the release next to it in name order is the other side.
+    Without names, the two lowest release names that have files are compared.
+    Only the two releases are read, and archives are compared by their digests.
     """
     files = read_table(spark, root, "release_files").filter(~F.col("is_dir"))
-    if old is None or new is None:
-        names = [r.release for r in files.select("release").distinct().orderBy("release").limit(2).collect()]
-        old, new = (names + names)[:2]
-    pair = F.col("release").isin(old, new)
+    if old is None and new is None:
+        old = files.agg(F.min("release")).first()[0]
+        new = files.filter(F.col("release") > F.lit(old)).agg(F.min("release")).first()[0] or old
+    elif old is None:
+        old = files.filter(F.col("release") < new).agg(F.max("release")).first()[0]
+    elif new is None:
+        new = files.filter(F.col("release") > old).agg(F.min("release")).first()[0]
+    old, new = (F.lit(name).cast("string") for name in (old, new))
+    pair = (F.col("release") == old) | (F.col("release") == new)
     listing = files.filter(pair).groupBy("release", "rel_path").agg(F.max("size").alias("size"))
-    contents = read_table(spark, root, "archives").filter(pair)
+    contents = read_table(spark, root, "archives").filter(pair).select(*_ARCHIVE, F.sha2("content", 256).alias("content"))
     side = listing.join(contents, _ARCHIVE, "left")
 
     def one(name, tag):

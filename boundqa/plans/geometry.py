@@ -100,8 +100,8 @@ def export_of(status: DataFrame) -> DataFrame:
 
 
 def write_repaired_features(status: DataFrame, path: str) -> str:
-    """Write the corrected feature table as Parquet partitioned by release; returns the path."""
-    export_of(status).repartition("release").write.mode("overwrite").partitionBy("release").parquet(path)
+    """Write the corrected feature table as Parquet partitioned by release, to a new ``path``; returns it."""
+    export_of(status).repartition("release").write.partitionBy("release").parquet(path)
     return path
 
 

@@ -5,7 +5,7 @@ check results, and a table function ``zip_members(content)`` for use with
 ``LATERAL``, so analysts can query findings in SQL alone, for example::
 
     SELECT release, rule, count(*) FROM manifest_findings GROUP BY release, rule
-    SELECT a.release, m.* FROM archives a, LATERAL zip_members(a.content) m
+    SELECT a.release, m.* FROM archives a LEFT JOIN LATERAL zip_members(a.content) m
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ SELECT a.release,
        count(m.member) AS members,
        count(DISTINCT CASE WHEN m.error IS NOT NULL THEN a.rel_path END) AS bad_archives,
        max(r.failing_rows) AS failing_manifest_rows
-FROM archives a, LATERAL zip_members(a.content) m
+FROM archives a LEFT JOIN LATERAL zip_members(a.content) m
 LEFT JOIN release_rule_counts r ON r.release = a.release
 GROUP BY a.release
 """

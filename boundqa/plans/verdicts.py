@@ -117,13 +117,13 @@ def write_report(report: DataFrame, path: str, by: list[str] | None = None) -> D
 
     Rows are range-partitioned by (release, row_id), so a very large release is
     written by several tasks whose files, in name order, keep row_id order.
-    Returns (release, location) for every release written.
+    ``path`` must not exist yet, so no earlier report is lost.  Returns (release, location) for every release written.
     """
     by = by or ["release"]
     n = report.sparkSession.conf.get("spark.sql.shuffle.partitions")
     (
         report.repartitionByRange(int(n), *by, "row_id").sortWithinPartitions(*by, "row_id")
-        .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*by).csv(path)
+        .write.options(**CSV_OPTIONS).partitionBy(*by).csv(path)
     )
     base = path.rstrip("/")
     loc = F.concat(F.lit(base + "/"), *[x for c in by for x in (folder_name(c), F.lit("/"))])

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boundqa.functions.shapefile import read_layer
-from boundqa.operators.manifest_rules import bounded_broadcast
 from boundqa.session import materialize, ship_package
 
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
@@ -31,9 +30,6 @@ DECODED_SCHEMA = (
 _POINT = pa.struct([("x", pa.float64()), ("y", pa.float64())])
 _ROLE = pa.struct([("ring_no", pa.int32()), ("role", pa.string()), ("shell_no", pa.int32())])
 
-# Bound on archive keys sent to every task when selecting named archives.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def _geometry_array(geoms: list) -> pa.Array:
     """Nested list array from per-row lists of polygons of (n, 2) rings (None for null)."""
@@ -126,7 +122,7 @@ def decode_archives(archives: DataFrame) -> DataFrame:
 def named_archives(archives: DataFrame, paths: DataFrame) -> DataFrame:
     """Archives whose (release, rel_path) some manifest row names; the rest are never read."""
     keys = paths.select("release", "rel_path").where(F.col("rel_path").isNotNull()).distinct()
-    return archives.join(bounded_broadcast(keys, MAX_BROADCAST_KEYS), ["release", "rel_path"], "left_semi")
+    return archives.join(keys, ["release", "rel_path"], "left_semi")
 
 
 def layers(decoded: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ every row counts exactly once and late rows need no cut-off.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boundqa.operators import links, manifest_rules as MR
@@ -27,19 +29,21 @@ COUNTS_SCHEMA = "release string, rows bigint, failing_rows bigint, passed boolea
 def merge_probes(spark: SparkSession, base: str, probes: DataFrame, version: int) -> bool:
     """Merge probe rows into the stored URL status as ``version``; False if already merged.
 
+    Both tables are committed on their own, so a replay after a stop between
+    the two writes the missing one.
+
     The store keeps each URL's latest probe (status and redirect target) next to
     the resolved status, so a later batch can re-resolve redirect chains whose
     targets changed.  Late rows with an earlier time never win; repeats change nothing.
     """
-    before = store.latest(spark, f"{base}/latest", LATEST_SCHEMA, before=version)
-    merged = links.latest_probes(
-        before.unionByName(probes.select("url", "status", "location", "probed_at")))
-    merged = materialize(merged)
-    if not store.commit(merged, f"{base}/latest", version):
+    if store.is_committed(spark, f"{base}/status", version):
         return False
-    status = links.resolve_redirects(merged)
-    store.commit(status, f"{base}/status", version)
-    return True
+    if not store.is_committed(spark, f"{base}/latest", version):
+        before = store.latest(spark, f"{base}/latest", LATEST_SCHEMA, before=version)
+        store.commit(links.latest_probes(before.unionByName(probes.select("url", "status", "location", "probed_at"))),
+                     f"{base}/latest", version)
+    merged = store.latest(spark, f"{base}/latest", LATEST_SCHEMA, before=version + 1)
+    return store.commit(links.resolve_redirects(merged), f"{base}/status", version)
 
 
 def read_url_status(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +65,7 @@ def url_status_upsert(spark: SparkSession, base: str, batch: DataFrame) -> DataF
 
 def stream_url_status(spark: SparkSession, source: str, base: str, checkpoint: str):
     """Start a stream that keeps ``base`` equal to url_status over all probes arrived so far."""
-    probes = spark.readStream.schema(SCHEMAS["url_probes"]).option("maxFilesPerTrigger", 1).parquet(source)
+    probes = spark.readStream.schema(SCHEMAS["url_probes"]).parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_probes(spark, base, batch, batch_id)
@@ -77,7 +81,7 @@ def stream_rule_counts(spark: SparkSession, source: str, root: str, base: str, c
     recounted over all their stored rows, so a lower-sorting workbook that
     arrives later replaces the one seen before and repeated rows count once.
     """
-    rows = spark.readStream.schema(SCHEMAS["manifests"]).option("maxFilesPerTrigger", 1).parquet(source)
+    rows = spark.readStream.schema(SCHEMAS["manifests"]).parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, f"{base}/counts", batch_id):
@@ -116,13 +120,13 @@ def read_rule_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_release_check(spark: SparkSession, source: str, root: str, base: str, checkpoint: str):
     """Start a stream of check requests; each run's outcome and report are committed once."""
-    requests = spark.readStream.schema(SCHEMAS["release_requests"]).option("maxFilesPerTrigger", 1).parquet(source)
+    requests = spark.readStream.schema(SCHEMAS["release_requests"]).parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         done = read_outcomes(spark, base).select("run_id")
         todo = batch.join(done, "run_id", "left_anti")
         if todo.limit(1).count():
-            run_attempt(spark, root, todo, base, f"batch{batch_id:012d}-{spark.sparkContext.applicationId}")
+            run_attempt(spark, root, todo, base, f"batch{batch_id:012d}-{uuid.uuid4().hex}")
 
     return requests.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()

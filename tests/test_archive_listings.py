@@ -19,3 +19,18 @@ def test_listing_job_matches_oracle_sql(spark, which, name):
     root = data_dir(which)
     job, sql = JOBS[name]
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_release_diff_with_one_name_compares_neighbours(spark, scratch):
+    files = [(name, path, False, size) for name, path, size in
+             [("r1", "a", 1), ("r2", "a", 2), ("r2", "b", 1), ("r3", "b", 1)]]
+    spark.createDataFrame(files, "release string, rel_path string, is_dir boolean, size long").write.parquet(
+        f"{scratch}/release_files.parquet")
+    spark.createDataFrame([], "release string, rel_path string, content binary").write.parquet(f"{scratch}/archives.parquet")
+
+    def changes(**names):
+        return {r.rel_path: r.change for r in A.release_diff(spark, scratch, **names).collect()}
+
+    assert changes(new="r3") == changes(old="r2") == {"a": "removed", "b": "same"}
+    assert changes(old="r1", new="r3") == {"a": "removed", "b": "added"}
+    assert changes(new="r1") == {"a": "added"}

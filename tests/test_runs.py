@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boundqa.plans import common, runs, verdicts
 from boundqa.plans.manifest import RELEASE_RULE_COUNTS_SQL
 from boundqa.sources.tables import read_table
-from boundqa.streaming import jobs
+from boundqa.streaming import jobs, store
 from tests.compare import duck
 from tests.conftest import data_dir
 
@@ -120,3 +120,12 @@ def test_stream_rule_counts_and_release_check(spark, scratch, fresh):
     jobs.stream_release_check(spark, reqs, root, rbase, rckpt).awaitTermination()
     jobs.stream_release_check(spark, reqs, root, rbase, rckpt).awaitTermination()
     assert _rows(runs.read_outcomes(spark, rbase)) == fresh
+
+
+def test_url_statuses_survive_a_stop_between_their_two_tables(spark, scratch):
+    probes = spark.createDataFrame([("http://a.example", 200, None)], "url string, status int, location string") \
+        .withColumn("probed_at", F.lit("2024-01-01").cast("timestamp"))
+    store.commit(probes, f"{scratch}/latest", 0)  # as if the job had ended here
+    assert jobs.merge_probes(spark, scratch, probes, 0)
+    assert [r.status for r in jobs.read_url_status(spark, scratch).collect()] == [200]
+    assert not jobs.merge_probes(spark, scratch, probes, 0)
