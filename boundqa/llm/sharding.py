@@ -1,12 +1,15 @@
 """Documents into equally filled shards, with linked documents together where the quotas allow.
 
 Balanced label propagation: every document starts in a shard by its place in
-the order, then linked documents move, round by round, to the shard that holds
-most of their neighbours, as far as unlinked documents there can make room.
+the order, and each group of linked documents then wishes for the shard that
+holds most of it.  Groups that exceed a shard's quota go whole to shards with
+room, and unlinked documents fill what is left.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,39 +20,67 @@ def _lookup(values: list[int], index) -> F.Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), (index + 1).cast("int"))
 
 
+def _open_shard(ends: list[int], place) -> F.Column:
+    """The shard that an open place lies in, where ``ends`` counts the open places up to the end of each shard."""
+    return F.size(F.filter(F.array(*[F.lit(v).cast("long") for v in ends]), lambda end: end <= place)).cast("int")
+
+
 def _per_shard(rows: DataFrame, shards: int) -> list[int]:
     counts = {row["shard"]: row["n"] for row in rows.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     return [counts.get(shard, 0) for shard in range(shards)]
 
 
-def propagate(linked: DataFrame, room: list[int], rounds: int) -> DataFrame:
-    """Move the rows of ``linked`` (..., unit, shard) to the shard that holds most of their unit.
-
-    ``room`` is how many unlinked rows each shard can give away.  When more
-    rows want to enter a shard than that, each moves with the matching chance
-    and may try again in the next round.
+def _fit(units: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int]]:
+    """(unit, shard, cut) of each (unit, copies): the tightest shard with room for all, else the emptiest one and cut 1."""
+    room, found, left = list(room), [], []
+    for unit, copies in sorted(units, key=lambda u: (-u[1], u[0])):
+        fitting = [(free, shard) for shard, free in enumerate(room) if free >= copies]
+        if fitting:
+            shard = min(fitting)[1]
+            room[shard] -= copies
+            found.append((unit, shard, 0))
+        else:
+            left.append((unit, copies))
+    for unit, copies in left:
+        shard = room.index(max(room))
+        room[shard] = max(0, room[shard] - copies)
+        found.append((unit, shard, 1))
+    return found
+
+
+def propagate(linked: DataFrame, quota: list[int]) -> DataFrame:
+    """Give all rows of a unit of ``linked`` (..., unit, shard) one shard, with no more rows in it than its quota.
+
+    Each unit gets the shard that holds most of it, large units first.  Those
+    beyond a quota are laid end to end over the places that are then open, and
+    the few that lie across the edge of a shard are fitted in one by one.  A
+    unit that fits nowhere is marked with ``cut`` 1 and may exceed the quota.
     """
-    shards = len(room)
-    for turn in range(rounds):
-        votes = linked.groupBy("unit", "shard").agg(F.count("*").alias("votes"))
-        wanted = votes.groupBy("unit").agg(
-            F.max_by("shard", F.struct("votes", F.xxhash64("unit", "shard"))).alias("target"))
-        linked = stored(linked.join(wanted, "unit"), "wishes")
-        moving = linked.where("target != shard")
-        entering = _per_shard(moving.withColumn("shard", F.col("target")), shards)
-        if not sum(entering):
-            return linked.drop("target")
-        share = [min(1_000_000, 1_000_000 * free // max(wish, 1)) for free, wish in zip(room, entering)]
-        drawn = F.pmod(F.xxhash64("doc_id", "seat", F.lit(turn)), F.lit(1_000_000))
-        moves = (F.col("target") != F.col("shard")) & (drawn < _lookup(share, F.col("target")))
-        linked = stored(linked.withColumn("moves", moves), "moves")
-        entered = _per_shard(linked.where("moves").withColumn("shard", F.col("target")), shards)
-        room = [max(0, free - came) for free, came in zip(room, entered)]
-        linked = linked.withColumn("shard", F.when(F.col("moves"), F.col("target")).otherwise(F.col("shard"))).drop("target", "moves")
-    return linked
-
-
-def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 4, order: list | None = None) -> DataFrame:
+    votes = linked.groupBy("unit", "shard").agg(F.count("*").alias("votes"))
+    units = stored(votes.groupBy("unit").agg(
+        F.sum("votes").alias("rows"), (-F.sum("votes")).alias("rank"),
+        F.max_by("shard", F.struct("votes", F.xxhash64("unit", "shard"))).alias("wish")), "wishes")
+    ranked = stored(positions(units, ["wish"], ["rank", "unit"], "start", F.col("rows")), "ranked")
+    stays = F.col("start") + F.col("rows") <= _lookup(quota, F.col("wish"))
+
+    def left(room: list[int], placed: DataFrame) -> list[int]:
+        taken = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.sum("rows").alias("n")).collect()}
+        return [free - taken.get(shard, 0) for shard, free in enumerate(room)]
+
+    kept = ranked.where(stays).select("unit", F.col("wish").alias("shard"), "rows")
+    room = left(quota, kept)
+    ends = list(accumulate(room))
+    laid = positions(ranked.where(~stays).drop("start"), [], ["rank", "unit"], "start", F.col("rows"))
+    laid = stored(laid.withColumn("shard", _open_shard(ends, F.col("start"))), "laid")
+    inside = F.col("start") + F.col("rows") <= _lookup(ends, F.col("shard"))
+    moved = laid.where(inside).select("unit", "shard", "rows")
+    across = [(r["unit"], r["rows"]) for r in laid.where(~inside).collect()]  # fewer than there are shards
+    fitted = linked.sparkSession.createDataFrame(_fit(across, left(room, moved)), "unit long, shard int, cut int")
+    homes = stored(kept.union(moved).select("unit", "shard", F.lit(0).alias("cut")).union(fitted), "homes")
+    return linked.drop("shard").join(homes, "unit")
+
+
+def shard_documents(docs: DataFrame, shards: int = 40, order: list | None = None) -> DataFrame:
     """Give every row of ``docs`` (doc_id, text, ...) a shard and a place in it; row counts differ by one at most.
 
     Documents with equal texts are linked.  A group larger than a quarter of a
@@ -74,20 +105,15 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 4, order: l
     pieces = F.ceil(F.col("copies") * 4 * shards / F.lit(max(total, 1)))
     grouped = stored(seats.join(groups, content, "left").withColumn("unit", F.when(
         F.col("copies").isNotNull(), F.xxhash64(*content, F.pmod(F.xxhash64("seat"), pieces)))).drop("copies"), "units")
-    single = grouped.where("unit is null")
-    moved = single.unionByName(propagate(grouped.where("unit is not null"), _per_shard(single, shards), rounds))
-
-    # Linked rows come first in each shard, so what exceeds a quota is unlinked wherever possible.
-    moved = stored(moved.withColumn("alone", F.col("unit").isNull()), "moved")
-    placed = positions(moved, ["shard"], ["alone", "unit", "seat"], "place")
+    single = grouped.where("unit is null").withColumn("cut", F.lit(2))
+    # Whole units come first in each shard, so what exceeds a quota is unlinked or of a unit that fits nowhere.
+    moved = stored(single.unionByName(propagate(grouped.where("unit is not null"), quota)), "moved")
+    placed = positions(moved, ["shard"], ["cut", "unit", "seat"], "place")
     held = _per_shard(moved, shards)
-    over, free = [0], [0]
-    for have, may in zip(held, quota):
-        over.append(over[-1] + max(0, have - may))
-        free.append(free[-1] + max(0, may - have))
+    over = list(accumulate((max(0, have - may) for have, may in zip(held, quota)), initial=0))
+    free = list(accumulate(max(0, may - have) for have, may in zip(held, quota)))
     extra = F.col("place") - _lookup(quota, F.col("shard"))
     nth = _lookup(over, F.col("shard")) + extra
-    open_shard = F.size(F.filter(F.array(*[F.lit(v).cast("long") for v in free[1:]]), lambda end: end <= nth))
-    settled = stored(placed.withColumn("shard", F.when(extra >= 0, open_shard).otherwise(F.col("shard")).cast("int")), "settled")
+    settled = stored(placed.withColumn("shard", F.when(extra >= 0, _open_shard(free, nth)).otherwise(F.col("shard")).cast("int")), "settled")
     return positions(settled, ["shard"], ["seat"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

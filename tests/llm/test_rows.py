@@ -21,6 +21,19 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_groups_stay_together_when_every_document_has_copies(spark):
+    for sizes, most in (([2] * 500, 0), ([3] * 330 + [5] * 2, 3), ([2, 3, 7, 20] * 31 + [8], 9)):
+        texts = [i for i, n in enumerate(sizes) for _ in range(n)]
+        random.Random(3).shuffle(texts)
+        docs = spark.createDataFrame([(i, f"text {t:03}") for i, t in enumerate(texts)], "doc_id long, text string")
+        shards, held = defaultdict(set), Counter()
+        for r in sharding.shard_documents(docs, shards=10).collect():
+            shards[texts[r.doc_id]].add(r.shard)
+            held[r.shard] += 1
+        assert sum(held.values()) == len(texts) and len(held) == 10 and max(held.values()) - min(held.values()) <= 1
+        assert sum(len(s) > 1 for s in shards.values()) <= most
+
+
 def test_every_prefix_of_the_mix_is_within_one_block(spark):
     rng = random.Random(1)
     docs = spark.createDataFrame([(i, rng.choice("aaaab") if i % 9 else None, "x" * 99) for i in range(3000)],
