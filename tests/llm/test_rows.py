@@ -51,6 +51,16 @@ def test_every_prefix_of_the_mix_is_within_one_block(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_more_sources_than_slots_in_a_period(spark):
+    owners = ["large"] * 150 + [f"host {i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, s, "x" * 99) for i, s in enumerate(owners)], "doc_id long, source string, text string")
+    rows = mixing.mix_sources(docs, flatten=1.0, block_bytes=100, period=100, repeat=False).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(450))
+    assert len({r.slot for r in rows}) == 450 and max(r.slot for r in rows) < 900
+    large = sorted(r.slot for r in rows if r.source == "large")
+    assert all(abs(n - slot / 3) < 1 + slot / 100 for n, slot in enumerate(large))
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block")],
                                   "host string, path string, verdict string")
