@@ -158,13 +158,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, flatten: floa
         "doc_id", "source", F.col("epoch").cast("int"), "block", "slot", (F.col("start") % block_bytes).alias("offset"))
 
 
-def order_by_mix(docs: DataFrame, block_bytes: int = 65_536) -> DataFrame:
-    """``docs`` once each, in an order in which every prefix holds each source's share of all bytes.
-
-    Rows are sorted across partitions, so files written from the result keep
-    the order.  Rows with equal ids stay apart.
+def order_by_mix(docs: DataFrame, block_bytes: int = 65_536, weights: DataFrame | None = None,
+                 flatten: float = 1.0, repeat: bool = False) -> DataFrame:
+    """``docs`` in an order in which every prefix has the target weights of ``mix_sources``.
+
+    By default these are the sources' shares of all bytes, and each row comes
+    once.  With ``repeat``, rows of sources that end early come again.  Rows
+    are sorted across partitions, so files written from the result keep the
+    order.  Rows with equal ids stay apart.
     """
-    mixed = stored(mix_sources(docs, flatten=1.0, block_bytes=block_bytes, repeat=False)
-                   .groupBy("doc_id").agg(F.min(F.struct("slot", "offset")).alias("_at")), "mixed")
-    return (docs.join(mixed.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .orderBy("_at").select(*docs.columns))
+    mixed = stored(mix_sources(docs, weights, flatten, block_bytes, repeat=repeat)
+                   .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "epoch")
+                   .agg(F.min(F.struct("slot", "offset")).alias("_at")), "mixed")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return docs.join(mixed, same, "left").orderBy("_at").select(*docs.columns)

@@ -33,8 +33,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order whose every prefix holds each source's share of the corpus."""
-    return mixing.order_by_mix(docs)
+    """Order the documents so that small sources get more than their share of every prefix; theirs come repeatedly."""
+    return mixing.order_by_mix(docs, flatten=0.7, repeat=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ STAGES = [("toxicity", drop_toxic), ("near_duplicates", drop_copies), ("decontam
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the shard and slot of each document that is left."""
+    """Apply all stages to ``documents`` and return the shard and slot of each document that is left, once per repetition."""
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = new_output_dir(spark, name)

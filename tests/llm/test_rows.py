@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+import corpus_pipeline
 from boundqa.llm import mixing, neighbours, sharding, urls
 
 
@@ -61,6 +62,18 @@ def test_more_sources_than_slots_in_a_period(spark):
     assert all(abs(n - slot / 3) < 1 + slot / 100 for n, slot in enumerate(large))
 
 
+def test_the_pipeline_gives_small_sources_more_than_their_share(spark):
+    docs = spark.createDataFrame([(i, "small" if i < 4 else "large", "x" * 65_535) for i in range(44)],
+                                 "doc_id long, source string, text string")
+    rows = corpus_pipeline.mix(spark, docs, "").select("doc_id", "source").collect()
+    assert {r.doc_id for r in rows} == set(range(44))
+    share = 4 ** 0.7 / (4 ** 0.7 + 40 ** 0.7)
+    small = 0
+    for n, row in enumerate(rows, 1):
+        small += row.source == "small"
+        assert abs(small - n * share) < 1.1
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block")],
                                   "host string, path string, verdict string")
