@@ -6,10 +6,13 @@ and the other tables, and returns the whole result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boundqa.llm import chat, decontaminate, mixing, neighbours, quality, sharding, simhash, substrings, toxicity, urls
+from boundqa.llm import (chat, decontaminate, mining, mixing, neighbours, packing, quality, runs, sharding, simhash,
+                         substrings, toxicity, urls)
 
 #: (host, path, verdict) of the rules that pages are judged by.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -84,3 +87,31 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How good each document's text is, and whether it is good enough to keep."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return quality.score_quality(docs, quality.fit_quality(docs)).select("doc_id", "score", "keep")
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096.
+
+    ``tokenizer`` is the path of a definition file, by default word_bpe_49k.json
+    in the folder that the environment names as TOKENIZER_DIR.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read(spark, root, "documents").select("doc_id", "text"), path)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each of (doc_id, text), and digests of all its runs and of what is left without them."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = -F.col("longest.shorter"), F.col("longest.period")
+    return runs.find_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of (vec_id, embedding, label) vectors and its five best positives."""
+    vectors = vectors.select("vec_id", "embedding", "label")
+    return mining.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
