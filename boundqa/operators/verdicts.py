@@ -60,7 +60,9 @@ def archive_verdict(layers: DataFrame, bounds: DataFrame, scan: DataFrame) -> Da
         .when(F.col("outcome") == "layer_corrupt", F.array(F.lit("LAYER_CORRUPT")))
         .otherwise(collected)
     )
-    warning = F.when(F.coalesce(F.col("warn"), F.lit(False)), F.lit("GEOMETRY_FIXABLE"))
+    # A zip or layer error ends the checks before any feature is looked at.
+    examined = zip_code.isNull() & ~F.coalesce(layer_bad, F.lit(False))
+    warning = F.when(examined & F.coalesce(F.col("warn"), F.lit(False)), F.lit("GEOMETRY_FIXABLE"))
     return j.select(*_ARCHIVE, errors.alias("errors"), warning.alias("warning"))
 
 
