@@ -10,10 +10,14 @@ a gap, is exchanged: dealt anew, to fewer groups, and packed again.
 
 from __future__ import annotations
 
+import os
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,46 +26,73 @@ from tokenizers import Tokenizer
 from boundqa.llm.common import positions, stored
 from boundqa.session import ship_package
 
-#: Words whose ids a task remembers before it starts afresh; bounds its memory.
-REMEMBERED = 500_000
-CLOSING = b".,;:!?"
+#: Words whose ids a task remembers before it starts afresh, and bytes of text it splits at once; both bound its memory.
+REMEMBERED, AT_ONCE = 1_000_000, 16_000_000
+#: Punctuation that may be cut off a word's end; that of special tokens is left out.
+CLOSING = b".,;:!?)]}\"'*&$%#@+=/~^-"
+PROBE = "Two words, it's THREE: a.b (c)! 42"
 
 
 class WordTokens:
     """Token ids of texts, found word by word, so that each different word is encoded once.
 
-    Right for tokenizers that drop white space and keep a run of letters and the
-    punctuation after it apart: the ids of a text are then those of its words in
-    turn, and closing punctuation can be encoded on its own.
+    That is right for tokenizers that ignore case and white space, keep letters
+    and the punctuation after them apart and take plain letters as they are.  With any other, as a probe
+    tells, texts are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        self.known: dict[bytes, bytes] = {b"": b""}
+        parts = ["two", "words", ",", "it's", "three", ":", "a.b", "(c)!", "42"]
+        self.by_word = self._encode([PROBE])[0] == b"".join(self._encode(parts))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words.  Plain letters need none of the tokenizer's clean-up, only its model."""
+        plain = [w for w in words if w.isalpha() and w.islower()]  # of bytes, so ASCII letters only
+        model = self.tokenizer.model
+        self.known.update((w, array("I", [t.id for t in model.tokenize(w.decode())]).tobytes()) for w in plain)
+        others = list(words.difference(plain))
+        self.known.update(zip(others, self._encode([w.decode("utf-8", "replace") for w in others])))
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of different words; what differs in closing punctuation only is encoded once."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        split = [t.split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        parts = {}
-        for word in new:
-            core = word.rstrip(CLOSING)
-            if core and core != word and core[-1:].isalnum():
-                parts[word] = core, word[len(core):]
-        needed = (new - parts.keys()) | {p for pair in parts.values() for p in pair}
-        self._encode([w for w in needed if w not in self.known])
-        self.known.update((word, self.known[core] + self.known[rest]) for word, (core, rest) in parts.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known = {b"": b""}
+        cores = [w.rstrip(CLOSING) for w in words]
+        cores = [core if core[-1:].isalnum() else word for core, word in zip(cores, words)]
+        rests = [word[len(core):] for core, word in zip(cores, words)]
+        self._learn(set(cores).union(rests).difference(self.known))
+        return [self.known[core] + self.known[rest] if rest else self.known[core] for core, rest in zip(cores, rests)]
+
+    def ids(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text (binary, null: none) as little-endian unsigned 32-bit numbers."""
+        if not self.by_word:
+            yield from (self._encode([(t.as_py() or b"").decode("utf-8", "replace")])[0] for t in texts)
+            return
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(texts):
+            end = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + AT_ONCE, "right")))
+            some = pc.fill_null(texts[first:end], b"").view(pa.string())
+            if not pc.any(pc.match_substring(some, "<|")).as_py():  # special tokens keep their case
+                some = pc.ascii_lower(some)
+            split = pc.ascii_split_whitespace(some)
+            words = split.flatten().dictionary_encode()
+            ids = self._word_ids(words.dictionary.view(pa.binary()).to_pylist()).__getitem__
+            codes, ends = words.indices.to_numpy(), split.value_lengths().to_numpy().cumsum()
+            for a, b in zip([0, *ends], ends):
+                yield b"".join(map(ids, codes[a:b].tolist()))
+            first = end
 
 
 @lru_cache(maxsize=2)
 def word_tokens(definition: str) -> WordTokens:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
     return WordTokens(definition)
 
 
@@ -82,11 +113,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end: int
 
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoder, pieces = word_tokens(definition.value), []
-        for i in range(0, len(texts), 256):
-            for ids in encoder.ids([t or b"" for t in texts[i:i + 256].to_pylist()]):
-                ids += last
-                pieces.append([ids[at:at + size] for at in range(0, len(ids), size)])
+        pieces = []
+        for ids in word_tokens(definition.value).ids(texts):
+            ids += last
+            pieces.append([ids[at:at + size] for at in range(0, len(ids), size)])
         return pa.array(pieces, pa.list_(pa.binary()))
 
     kept = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]

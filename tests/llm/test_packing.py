@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,15 +54,18 @@ def test_bound_never_exceeds_the_optimum():
         assert packing.fewest_bins(np.array(sizes), 20) <= best <= len(packing.best_fit_decreasing(np.array(sizes), 20)[2])
 
 
-def test_words_encoded_apart_equal_whole_texts():
-    texts = ["It's  HERE, isn't it?! (No.) 3.14 1,000;", "Café été.  x y »z«, \U0001f600! 你好。", "don't... a.b,c",
-             "", " \n\t", "<|endoftext|>. x", "Ångstrom, İI ΣΣ.", "x" * 5_000 + "!"]
-    whole = Tokenizer.from_file(PATH)
-    with open(PATH, encoding="utf-8") as file:
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_those_of_whole_texts(monkeypatch, name):
+    texts = ["It's  HERE, isn't it?! (No.) 3.14 1,000;", "Café été.  x y »z«, \U0001f600! 你好。", "don't... a.b,c", None,
+             "", " \n\t", "<|endoftext|>. x", "<|ENDOFTEXT|>", "Ångstrom, İI ΣΣ.", "x" * 5_000 + "!", "a*** b&&&. c's' d'- x<|endoftext|> e)'s", "e\u0301.\u0301 .\u0301,"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    whole = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
         encoder = packing.WordTokens(file.read())
-    for _ in range(2):
-        got = encoder.ids([t.encode() for t in texts])
-        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    for at_once in (1, 60, 16_000_000):
+        monkeypatch.setattr(packing, "AT_ONCE", at_once)
+        got = encoder.ids(pa.array([t and t.encode() for t in texts], pa.binary()))
+        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_pieces_hold_all_tokens(spark):
