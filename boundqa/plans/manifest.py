@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from boundqa.plans.common import (
     CHECKED_MANIFEST_SQL, LOADED_MANIFEST_SQL, checked_manifest, codes, listing, loaded_manifest,
     url_statuses,
 )
+from boundqa.session import new_output_dir
 from boundqa.sources import manifest as src
 from boundqa.sources.tables import read_table
+from boundqa.sources.workbooks import load_workbooks
 
 _KEY = ["release", "row_id"]
 
@@ -22,6 +26,21 @@ def manifest_load(spark: SparkSession, root: str) -> DataFrame:
     return loaded_manifest(spark, root).select(*src.LOADED_COLUMNS)
 
 
+def workbook_load(spark: SparkSession, root: str, problems: str | None = None) -> DataFrame:
+    """Each release's manifest, read from its workbook file.
+
+    Workbooks that can't be read are written as a CSV table of release, workbook
+    and error to the folder ``problems`` (by default a new one in the checkpoint
+    directory); if there are any, a warning names it.
+    """
+    rows, unreadable = load_workbooks(read_table(spark, root, "workbooks"))
+    target = problems or new_output_dir(spark, "unreadable-workbooks")
+    unreadable.write.csv(target, header=True)
+    if count := unreadable.count():
+        warnings.warn(f"{count} workbooks could not be read; see {target}", stacklevel=2)
+    return rows
+
+
 def expected_path(spark: SparkSession, root: str) -> DataFrame:
     """Where each row's archive should be: level without spaces, a slash, the file name."""
     return MR.with_expected_path(loaded_manifest(spark, root)).select(*_KEY, "rel_path")

@@ -23,6 +23,7 @@ SCHEMAS = {
         "run_id bigint, release string, requested_at timestamp, check_meta boolean, "
         "check_boundary boolean, skip_download boolean"
     ),
+    "workbooks": "release string, workbook string, content binary",
 }
 
 
