@@ -76,11 +76,12 @@ def _split_points(pairs: DataFrame) -> DataFrame:
     )
 
 
-def split_segments(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+def split_segments(edges: DataFrame, pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Edges cut at all meeting points, merged into (lo, hi) segments with a net count.
 
-    ``lo`` is the endpoint with the lower y (lower x when level), so a segment's
-    canonical direction points up, or right when it is level.
+    With ``by``, edges that differ in these columns stay apart.  ``lo`` is the
+    endpoint with the lower y (lower x when level), so a segment's canonical
+    direction points up, or right when it is level.
     """
     cuts = _split_points(pairs)
     e = edges.join(cuts, ["fid", "part", "ring", "k"], "left")
@@ -89,19 +90,19 @@ def split_segments(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     chain = F.concat(F.array(start), F.coalesce(F.col("cuts"), F.array().cast("array<struct<t:double,x:double,y:double>>")), F.array(end))
     pts = F.transform(chain, lambda c: F.struct(c["x"].alias("x"), c["y"].alias("y")))
     e = e.withColumn("chain", pts)
-    p = e.select("fid", F.explode(G.consecutive_pairs(F.col("chain"))).alias("p")).select(
-        "fid", F.col("p.a.x").alias("x1"), F.col("p.a.y").alias("y1"),
+    p = e.select("fid", *by, F.explode(G.consecutive_pairs(F.col("chain"))).alias("p")).select(
+        "fid", *by, F.col("p.a.x").alias("x1"), F.col("p.a.y").alias("y1"),
         F.col("p.b.x").alias("x2"), F.col("p.b.y").alias("y2"))
     p = p.filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
     up = (F.col("y1") < F.col("y2")) | ((F.col("y1") == F.col("y2")) & (F.col("x1") < F.col("x2")))
     p = p.select(
-        "fid",
+        "fid", *by,
         F.when(up, F.col("x1")).otherwise(F.col("x2")).alias("lox"),
         F.when(up, F.col("y1")).otherwise(F.col("y2")).alias("loy"),
         F.when(up, F.col("x2")).otherwise(F.col("x1")).alias("hix"),
         F.when(up, F.col("y2")).otherwise(F.col("y1")).alias("hiy"),
         F.when(up, 1).otherwise(-1).alias("sign"))
-    return p.groupBy("fid", "lox", "loy", "hix", "hiy").agg(F.sum("sign").alias("net")).filter(F.col("net") != 0)
+    return p.groupBy("fid", *by, "lox", "loy", "hix", "hiy").agg(F.sum("sign").alias("net")).filter(F.col("net") != 0)
 
 
 def kept_boundary(segments: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from boundqa.plans.geometry import identified, repaired_of, status_of, validity_
 from boundqa.session import materialize, new_output_dir
 from boundqa.sources import archives as A
 from boundqa.sources.manifest import LOADED_COLUMNS
+from boundqa.sources.tables import read_table
 
 
 def archive_results(spark: SparkSession, root: str, only_named: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -138,15 +139,23 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS | {"nullValue": "\0"}, multiLine="true").schema(schema).csv(path)
 
 
-def latest_passing_boundaries(spark: SparkSession, root: str) -> DataFrame:
-    """Per country code and level, the latest-loaded release whose row passes everything."""
-    checked = checked_manifest(spark, root, keep_loaded_at=True)
-    checks = archive_checks(spark, root).select("release", "row_id", "errors")
-    cand = checked.filter(F.col("n_failed") == 0).join(checks, ["release", "row_id"]).filter(F.size("errors") == 0)
-    cand = cand.select(
+def passing_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(latest passing archive per country and level, its layers, their features with status).
+
+    Only archives of manifest rows that pass every rule are decoded.
+    """
+    good = materialize(MR.with_expected_path(checked_manifest(spark, root, keep_loaded_at=True).filter("n_failed = 0")))
+    d = A.decode_archives(A.named_archives(read_table(spark, root, "archives"), good))
+    verdicts, status = results_of_decoded(d)
+    cand = good.join(verdicts.filter(F.size("errors") == 0), ["release", "rel_path"]).select(
         R.iso_code(F.col("file_name")).alias("alpha3"), R.level_key(F.col("boundary_level")).alias("level"),
-        "release", "row_id", "loaded_at")
+        "release", "row_id", "loaded_at", "rel_path")
     key = F.struct("loaded_at", "release", (-F.col("row_id")).alias("neg_row"))
-    best = F.max_by(F.struct("release", "row_id", "loaded_at"), key)
-    return cand.groupBy("alpha3", "level").agg(best.alias("b")).select(
-        "alpha3", "level", "b.release", "b.row_id", "b.loaded_at")
+    best = F.max_by(F.struct("release", "row_id", "loaded_at", "rel_path"), key)
+    latest = cand.groupBy("alpha3", "level").agg(best.alias("b")).select("alpha3", "level", "b.*")
+    return materialize(latest), A.layers(d), status
+
+
+def latest_passing_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Per country code and level, the latest-loaded release whose row passes everything."""
+    return passing_archives(spark, root)[0].drop("rel_path")

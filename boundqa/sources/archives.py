@@ -8,11 +8,14 @@ materialised, so every check reads the decoded rows instead of decoding again.
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boundqa.functions.attributes import layer_attributes
 from boundqa.functions.shapefile import read_layer
 from boundqa.session import materialize, ship_package
 
@@ -141,3 +144,25 @@ def features(decoded: DataFrame) -> DataFrame:
     """One row per shapefile record of readable layers (read_error null or no_prj)."""
     return decoded.filter(F.col("kind") == "feature").select(
         "release", "rel_path", "feature_idx", "geom_type", "n_vertices", "geometry", "ring_roles")
+
+
+def attributes(archives: DataFrame, layers: DataFrame) -> DataFrame:
+    """(release, rel_path, feature_idx, unit_name, unit_id) from the attribute tables of the given layers.
+
+    ``layers`` is (release, rel_path, shp_member).  Only these archives are opened,
+    and only their attribute table is unpacked.  Record n belongs to feature n.
+    """
+    ship_package(archives.sparkSession)
+
+    def read(contents: pa.Array, members: pa.Array) -> pa.Array:
+        found = []
+        for content, member in zip(contents, members):
+            names, ids = layer_attributes(content.as_py() or b"", member.as_py(), ["shapeName", "shapeID"])
+            found.append([{"unit_name": a, "unit_id": b} for a, b in zip_longest(names, ids)])
+        return pa.array(found, pa.list_(pa.struct([("unit_name", pa.string()), ("unit_id", pa.string())])))
+
+    wanted = layers.where("shp_member is not null").select("release", "rel_path", "shp_member")
+    records = F.arrow_udf(read, "array<struct<unit_name:string,unit_id:string>>")("content", "shp_member")
+    return archives.join(wanted, ["release", "rel_path"]).select(
+        "release", "rel_path", F.posexplode(records).alias("feature_idx", "record")).select(
+        "release", "rel_path", "feature_idx", "record.unit_name", "record.unit_id")
