@@ -170,8 +170,13 @@ def assign_holes(rings: list) -> tuple[list, list]:
     return polygons, roles
 
 
-def read_layer(content: bytes) -> Layer:
-    """Decode one archive into its members, layer description and features."""
+def read_layer(content: bytes, depth: str = "features") -> Layer:
+    """Decode one archive into its members, layer description and features.
+
+    ``depth`` says how far to go: "members" unpacks the zip only, so n_features
+    and the layer's own read errors stay null; "layer" also reads the shapefile's
+    records, but builds no features.
+    """
     layer = Layer(prj_present=False)
     layer.zip_error, layer.members, data = read_zip(content)
     if layer.zip_error == "not_zip":
@@ -193,6 +198,8 @@ def read_layer(content: bytes) -> Layer:
     if layer.zip_error == "corrupt":
         layer.read_error = "corrupt"
         return layer
+    if depth == "members":
+        return layer
     if not shp_names:
         layer.read_error = "no_layer"
         return layer
@@ -205,7 +212,7 @@ def read_layer(content: bytes) -> Layer:
         layer.read_error = "no_layer"
         return layer
     layer.n_features = len(records)
-    for idx, rings in enumerate(records):
+    for idx, rings in enumerate(records if depth == "features" else []):
         if rings is None:
             layer.features.append(Feature(idx, None, None))
             continue

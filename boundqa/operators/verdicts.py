@@ -131,6 +131,32 @@ MESSAGES = {
 }
 
 
+def correction_list(checked: DataFrame, checks: DataFrame, crs: DataFrame, bounds: DataFrame, scan: DataFrame) -> DataFrame:
+    """Every finding with what caused it, for those who have to correct it.
+
+    ``checked`` and ``checks`` hold the manifest rows and the verdicts of their
+    archives; ``crs``, ``bounds`` and ``scan`` what was found in each archive.
+    """
+    f = findings_long(checked, checks).join(
+        checked.select("release", "row_id", "file_name", "license", "license_url", "source_url", "rel_path"), ["release", "row_id"])
+    f = f.join(crs.select(*_ARCHIVE, "prj"), _ARCHIVE, "left").join(
+        bounds.select(*_ARCHIVE, "xmin", "ymin", "xmax", "ymax"), _ARCHIVE, "left").join(
+        scan.select(*_ARCHIVE, "first_fixable", "first_unfixable"), _ARCHIVE, "left")
+    code, outside = F.col("code"), F.col("code") == "OUT_OF_BOUNDS"
+    value = (F.when(code == "NAME_LENGTH", F.col("file_name")).when(code == "ISO_UNKNOWN", R.iso_code(F.col("file_name")))
+             .when(code == "LICENSE_UNKNOWN", F.col("license")).when(code == "LICENSE_URL", F.col("license_url"))
+             .when(code == "SOURCE_URL", F.col("source_url")).when(code == "CRS_WRONG", F.col("prj"))
+             .when(code.isin("FILE_MISSING", "STAGING", "ZIP_INVALID", "ZIP_CORRUPT", "LAYER_CORRUPT"), F.col("rel_path")))
+    measured = F.format_string("%s It spans longitude %.12f to %.12f and latitude %.12f to %.12f.",
+                               "message", "xmin", "xmax", "ymin", "ymax")
+    return f.select(
+        "release", "row_id", "code", value.alias("value"),
+        F.when(code == "GEOMETRY_FIXABLE", F.col("first_fixable")).when(
+            code == "GEOMETRY_UNFIXABLE", F.col("first_unfixable")).cast("int").alias("feature_idx"),
+        *[F.when(outside, F.col(c)).alias(c) for c in ("xmin", "ymin", "xmax", "ymax")],
+        F.when(outside, measured).otherwise(F.col("message")).alias("message"))
+
+
 def findings_long(checked: DataFrame, checks: DataFrame) -> DataFrame:
     """(release, row_id, code, message) for every manifest and archive finding."""
     man = checked.select("release", "row_id", F.explode(F.array_compact(F.array(*[

@@ -15,29 +15,35 @@ from boundqa.sources.tables import read_table
 _ARCHIVE = ["release", "rel_path"]
 
 
-def decoded(spark: SparkSession, root: str, only_named: bool = False) -> DataFrame:
-    """All archives (or only those the manifest names), decoded once and materialised."""
+def decoded(spark: SparkSession, root: str, only_named: bool = False, depth: str = "features") -> DataFrame:
+    """All archives (or only those the manifest names), decoded once as far as needed and materialised."""
     archives = read_table(spark, root, "archives")
     if only_named:
         archives = A.named_archives(archives, MR.with_expected_path(loaded_manifest(spark, root)))
-    return A.decode_archives(archives)
+    return A.decode_archives(archives, depth)
 
 
 def archive_members(spark: SparkSession, root: str) -> DataFrame:
     """Zip members of every archive; unreadable archives and members become rows."""
-    m = A.members(decoded(spark, root))
-    return m.select(*_ARCHIVE, "member", "size", "error")
+    return archive_members_of(A.members(decoded(spark, root, depth="members")))
+
+
+def archive_members_of(members: DataFrame) -> DataFrame:
+    return members.select(*_ARCHIVE, "member", "size", "error")
 
 
 def zip_code(zip_error) -> F.Column:
     return F.when(zip_error == "not_zip", F.lit("ZIP_INVALID")).when(zip_error == "corrupt", F.lit("ZIP_CORRUPT"))
 
 
-def zip_check(spark: SparkSession, root: str) -> DataFrame:
-    layers = A.layers(decoded(spark, root))
+def zip_check_of(layers: DataFrame) -> DataFrame:
     return layers.select(*_ARCHIVE, zip_code(F.col("zip_error")).alias("code"))
 
 
+def zip_check(spark: SparkSession, root: str) -> DataFrame:
+    return zip_check_of(A.layers(decoded(spark, root, depth="members")))
+
+
 def layer_flags(layers: DataFrame) -> DataFrame:
     """Layer rows with ``is_wgs84`` (null without a .prj member)."""
     return layers.withColumn("is_wgs84", F.when(F.col("prj_present"), is_wgs84(F.col("prj"))))
@@ -49,11 +55,14 @@ def layer_scan_of(layers: DataFrame) -> DataFrame:
 
 
 def layer_scan(spark: SparkSession, root: str) -> DataFrame:
-    return layer_scan_of(A.layers(decoded(spark, root)))
+    return layer_scan_of(A.layers(decoded(spark, root, depth="layer")))
 
 
 def crs_check(spark: SparkSession, root: str) -> DataFrame:
-    layers = A.layers(decoded(spark, root))
+    return crs_check_of(A.layers(decoded(spark, root, depth="members")))
+
+
+def crs_check_of(layers: DataFrame) -> DataFrame:
     prj = F.when(F.col("shp_member").isNotNull(), F.col("prj"))
     return layers.select(*_ARCHIVE, prj.alias("prj"), is_wgs84(prj).alias("is_wgs84"))
 

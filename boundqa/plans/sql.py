@@ -1,11 +1,13 @@
-"""Making the check tables and the archive decoder callable from SQL.
+"""Making the check tables and the archive decoders callable from SQL.
 
-``register_sql`` registers temporary views for the input tables and the main
-check results, and a table function ``zip_members(content)`` for use with
-``LATERAL``, so analysts can query findings in SQL alone, for example::
+``register_sql`` registers temporary views for the input tables and the check
+results, and the table functions ``zip_members(content)`` and
+``zip_features(content)`` for use with ``LATERAL``, so analysts can query
+findings in SQL alone, for example::
 
-    SELECT release, rule, count(*) FROM manifest_findings GROUP BY release, rule
+    SELECT release, code, count(*) FROM archive_findings GROUP BY release, code
     SELECT a.release, m.* FROM archives a LEFT JOIN LATERAL zip_members(a.content) m
+    SELECT a.rel_path, max(f.n_vertices) FROM archives a, LATERAL zip_features(a.content) f GROUP BY a.rel_path
 """
 
 from __future__ import annotations
@@ -13,13 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boundqa.operators import manifest_rules as MR
+from boundqa.operators import verdicts as V
+from boundqa.plans.archives import archive_members_of, crs_check_of, decoded, layer_scan_of, zip_check_of
 from boundqa.plans.common import checked_manifest, loaded_manifest, url_statuses
 from boundqa.plans.manifest import check_view
-from boundqa.session import ship_package
+from boundqa.plans.verdicts import results_of_decoded
+from boundqa.session import materialize, ship_package
+from boundqa.sources import archives as A
 from boundqa.sources.tables import SCHEMAS, read_table
 
-VIEWS = ["manifest_load", "manifest_check", "manifest_findings", "manifest_summary",
-         "release_rule_counts", "url_status"]
+VIEWS = ["manifest_load", "manifest_check", "manifest_findings", "manifest_summary", "release_rule_counts", "url_status",
+         "archive_members", "zip_check", "layer_scan", "crs_check", "archive_verdict", "archive_check", "archive_findings"]
 
 
 def zip_members_udtf():
@@ -37,23 +43,50 @@ def zip_members_udtf():
     return ZipMembers
 
 
+def zip_features_udtf():
+    """A Python table function yielding (feature_idx, geom_type, n_vertices, geometry) for each shape of an archive's layer."""
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType=f"feature_idx int, geom_type string, n_vertices int, geometry {A.GEOMETRY_TYPE}")
+    class ZipFeatures:
+        def eval(self, content):
+            from boundqa.functions.shapefile import read_layer
+            for f in read_layer(bytes(content) if content is not None else b"").features:
+                shape = f.rings and [[[(float(x), float(y)) for x, y in f.rings[r]] for r in polygon] for polygon in f.polygons]
+                yield f.idx, shape and ("Polygon" if len(shape) == 1 else "MultiPolygon"), f.n_vertices, shape
+
+    return ZipFeatures
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Register the input tables and check results as temporary views; returns their names."""
+    """Register the input tables and check results as temporary views; returns their names.
+
+    The manifest and archive checks run here, once, and the views read their
+    stored results.
+    """
     for name in SCHEMAS:
         read_table(spark, root, name).createOrReplaceTempView(name)
-    checked = checked_manifest(spark, root)
-    loaded_manifest(spark, root).createOrReplaceTempView("manifest_load")
-    check_view(checked).createOrReplaceTempView("manifest_check")
-    MR.manifest_findings(checked).createOrReplaceTempView("manifest_findings")
-    MR.manifest_summary(checked).createOrReplaceTempView("manifest_summary")
-    MR.release_rule_counts(checked).createOrReplaceTempView("release_rule_counts")
-    url_statuses(spark, root).createOrReplaceTempView("url_status")
+    checked = materialize(checked_manifest(spark, root))
+    d = decoded(spark, root)
+    layers, (verdicts, _) = A.layers(d), results_of_decoded(d)
+    checks = materialize(V.archive_check(checked, verdicts))
+    views = {
+        "manifest_load": loaded_manifest(spark, root), "manifest_check": check_view(checked),
+        "manifest_findings": MR.manifest_findings(checked), "manifest_summary": MR.manifest_summary(checked),
+        "release_rule_counts": MR.release_rule_counts(checked), "url_status": url_statuses(spark, root),
+        "archive_members": archive_members_of(A.members(d)), "zip_check": zip_check_of(layers),
+        "layer_scan": layer_scan_of(layers), "crs_check": crs_check_of(layers), "archive_verdict": verdicts,
+        "archive_check": checks, "archive_findings": V.archive_findings(checks),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
     ship_package(spark)
     spark.udtf.register("zip_members", zip_members_udtf())
+    spark.udtf.register("zip_features", zip_features_udtf())
     return list(SCHEMAS) + VIEWS
 
 
-ARCHIVE_HEALTH_SQL = """
+MEMBERS_BY_RELEASE_SQL = """
 SELECT a.release,
        count(DISTINCT a.rel_path) AS archives,
        count(m.member) AS members,
@@ -68,4 +101,22 @@ GROUP BY a.release
 def register_sql(spark: SparkSession, root: str) -> DataFrame:
     """Register everything, then answer a per-release archive health question in SQL."""
     register_views(spark, root)
+    return spark.sql(MEMBERS_BY_RELEASE_SQL)
+
+
+ARCHIVE_HEALTH_SQL = """
+SELECT coalesce(z.release, r.release) AS release,
+       coalesce(z.archives, 0) AS archives,
+       coalesce(m.members, 0) AS members,
+       coalesce(z.damaged, 0) AS damaged,
+       r.failing_rows
+FROM (SELECT release, count(*) AS archives, count(code) AS damaged FROM zip_check GROUP BY release) z
+LEFT JOIN (SELECT release, count(member) AS members FROM archive_members GROUP BY release) m ON m.release = z.release
+FULL JOIN release_rule_counts r ON r.release = z.release
+"""
+
+
+def archive_health_by_release(spark: SparkSession, root: str) -> DataFrame:
+    """Per release, its archives, their zip members and the damaged ones next to failing manifest rows, asked in SQL."""
+    register_views(spark, root)
     return spark.sql(ARCHIVE_HEALTH_SQL)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boundqa.functions import rules as R
 from boundqa.operators import manifest_rules as MR
 from boundqa.operators import verdicts as V
-from boundqa.plans.archives import bounds_of, decoded, first_envelopes_of, layer_flags
+from boundqa.plans.archives import bounds_of, crs_check_of, decoded, first_envelopes_of, layer_flags
 from boundqa.plans.common import checked_manifest, loaded_manifest
 from boundqa.plans.geometry import identified, repaired_of, status_of, validity_of
 from boundqa.session import materialize, new_output_dir
@@ -72,6 +72,15 @@ def issue_pivot_by_message(spark: SparkSession, root: str) -> DataFrame:
     return V.issue_pivot_by_message(checked, findings)
 
 
+def correction_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every manifest and archive finding with the value, feature or bounds that caused it and a sentence about it."""
+    checked = materialize(checked_manifest(spark, root))
+    d = decoded(spark, root, only_named=True)
+    verdicts, status = results_of_decoded(d)
+    return V.correction_list(checked, V.archive_check(checked, verdicts), crs_check_of(A.layers(d)),
+                             bounds_of(first_envelopes_of(A.features(d))), V.scan_until_failure(status))
+
+
 REPORT_COLUMNS = LOADED_COLUMNS + ["findings", "errors", "warning"]
 
 

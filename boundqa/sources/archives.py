@@ -8,6 +8,7 @@ materialised, so every check reads the decoded rows instead of decoding again.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import zip_longest
 
 import numpy as np
@@ -56,7 +57,7 @@ def _geometry_array(geoms: list) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(poly_offsets, pa.int32()), polys, mask=pa.array(mask))
 
 
-def _decode_batches(batches):
+def _decode_batches(batches, depth: str):
     for batch in batches:
         cols = {n: [] for n in (
             "release", "rel_path", "kind", "bytes", "zip_error", "shp_member", "prj_present", "prj",
@@ -74,7 +75,7 @@ def _decode_batches(batches):
         contents = batch.column("content")
         for i in range(batch.num_rows):
             content = contents[i].as_py() or b""
-            layer = read_layer(content)
+            layer = read_layer(content, depth)
             key = {"release": releases[i], "rel_path": paths[i]}
             add(**key, kind="archive", bytes=len(content), zip_error=layer.zip_error,
                 shp_member=layer.shp_member, prj_present=layer.prj_present, prj=layer.prj,
@@ -110,16 +111,18 @@ _ARROW_TYPES = {
 _ARROW_NAMES = list(_ARROW_TYPES) + ["geometry", "ring_roles"]
 
 
-def decode_archives(archives: DataFrame) -> DataFrame:
-    """Decode every archive row once and materialise the long result table.
+def decode_archives(archives: DataFrame, depth: str = "features") -> DataFrame:
+    """Decode every archive row once, as far as ``depth`` says (see ``read_layer``), and materialise the long result table.
 
-    Archives are spread over tasks by their key first, so one release's
-    archives do not all decode in one task; a single very large archive is
+    Archives are decoded where they are read.  Only a table of fewer files than
+    there are cores is spread over tasks first; a single very large archive is
     still one task, as its zip stream is read whole.
     """
-    ship_package(archives.sparkSession)
-    spread = archives.repartition("release", "rel_path")
-    return materialize(spread.mapInArrow(_decode_batches, DECODED_SCHEMA))
+    spark = archives.sparkSession
+    ship_package(spark)
+    if depth == "features" and len(archives.inputFiles()) < spark.sparkContext.defaultParallelism:
+        archives = archives.repartition("release", "rel_path")
+    return materialize(archives.mapInArrow(partial(_decode_batches, depth=depth), DECODED_SCHEMA))
 
 
 def named_archives(archives: DataFrame, paths: DataFrame) -> DataFrame:

@@ -57,14 +57,24 @@ def shapefile(records) -> tuple[bytes, bytes]:
     return shp, shx
 
 
-def archive(stem: str, records, prj: str | None = WGS84_PRJ, folder: str = "", extra=None) -> bytes:
-    """Zip bytes with <stem>.shp/.shx/.dbf (and .prj) holding the given records."""
+def attribute_table(fields: list[tuple[str, int]], rows: list[list[str]]) -> bytes:
+    """A dBASE table of text fields (name, width), padded with spaces."""
+    width = 1 + sum(w for _, w in fields)
+    head = b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", w) for name, w in fields)
+    body = b"".join(b" " + b"".join(v.encode().ljust(w) for v, (_, w) in zip(row, fields)) for row in rows)
+    return struct.pack("<4BIHH20x", 3, 126, 1, 1, len(rows), 33 + len(head), width) + head + b"\r" + body + b"\x1a"
+
+
+def archive(stem: str, records, prj: str | None = WGS84_PRJ, folder: str = "", extra=None,
+            dbf: bytes | None = b"\x03" + b"\x00" * 31) -> bytes:
+    """Zip bytes with <stem>.shp/.shx (and .dbf and .prj) holding the given records."""
     shp, shx = shapefile(records)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr(f"{folder}{stem}.shp", shp)
         z.writestr(f"{folder}{stem}.shx", shx)
-        z.writestr(f"{folder}{stem}.dbf", b"\x03" + b"\x00" * 31)
+        if dbf is not None:
+            z.writestr(f"{folder}{stem}.dbf", dbf)
         if prj is not None:
             z.writestr(f"{folder}{stem}.prj", prj)
         for name, data in (extra or {}).items():
