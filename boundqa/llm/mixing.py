@@ -171,4 +171,5 @@ def order_by_mix(docs: DataFrame, block_bytes: int = 65_536, weights: DataFrame
                    .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "epoch")
                    .agg(F.min(F.struct("slot", "offset")).alias("_at")), "mixed")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.join(mixed, same, "left").orderBy("_at").select(*docs.columns)
+    placed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source").join(mixed, same, "left")
+    return placed.orderBy("_at").select("row.*")

@@ -51,8 +51,9 @@ def _fit(units: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int,
 def propagate(linked: DataFrame, quota: list[int]) -> DataFrame:
     """Give all rows of a unit of ``linked`` (..., unit, shard) one shard, with no more rows in it than its quota.
 
-    Each unit gets the shard that holds most of it, large units first.  Those
-    beyond a quota are laid end to end over the places that are then open, and
+    Units of an eighth of a quota or more come first, each into the tightest shard
+    with room.  Every other unit gets the shard that holds most of it, large ones
+    first.  Those beyond a quota are laid end to end over the places that are then open, and
     the few that lie across the edge of a shard are fitted in one by one.  A
     unit that fits nowhere is marked with ``cut`` 1 and may exceed the quota.
     """
@@ -60,6 +61,13 @@ def propagate(linked: DataFrame, quota: list[int]) -> DataFrame:
     units = stored(votes.groupBy("unit").agg(
         F.sum("votes").alias("rows"), (-F.sum("votes")).alias("rank"),
         F.max_by("shard", F.struct("votes", F.xxhash64("unit", "shard"))).alias("wish")), "wishes")
+    large = F.col("rows") * 8 >= max(quota)
+    sizes = {r["unit"]: r["rows"] for r in units.where(large).collect()}  # eight a shard at most
+    first = _fit(list(sizes.items()), quota)
+    quota = list(quota)
+    for unit, shard, _ in first:
+        quota[shard] = max(0, quota[shard] - sizes[unit])
+    units = units.where(~large)
     ranked = stored(positions(units, ["wish"], ["rank", "unit"], "start", F.col("rows")), "ranked")
     stays = F.col("start") + F.col("rows") <= _lookup(quota, F.col("wish"))
 
@@ -75,7 +83,7 @@ def propagate(linked: DataFrame, quota: list[int]) -> DataFrame:
     inside = F.col("start") + F.col("rows") <= _lookup(ends, F.col("shard"))
     moved = laid.where(inside).select("unit", "shard", "rows")
     across = [(r["unit"], r["rows"]) for r in laid.where(~inside).collect()]  # fewer than there are shards
-    fitted = linked.sparkSession.createDataFrame(_fit(across, left(room, moved)), "unit long, shard int, cut int")
+    fitted = linked.sparkSession.createDataFrame(first + _fit(across, left(room, moved)), "unit long, shard int, cut int")
     homes = stored(kept.union(moved).select("unit", "shard", F.lit(0).alias("cut")).union(fitted), "homes")
     return linked.drop("shard").join(homes, "unit")
 
@@ -83,8 +91,8 @@ def propagate(linked: DataFrame, quota: list[int]) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = 40, order: list | None = None) -> DataFrame:
     """Give every row of ``docs`` (doc_id, text, ...) a shard and a place in it; row counts differ by one at most.
 
-    Documents with equal texts are linked.  A group larger than a quarter of a
-    shard is split first, so it fills several shards rather than one.
+    Documents with equal texts are linked.  Only a group larger than a shard is
+    split first, into parts that fit.
     ``order`` (columns of ``docs``; doc_id by default) sets the order of the
     slots within each shard.  Null texts count as empty, repeated rows as
     documents of their own; rows without a doc_id are placed too.
@@ -102,7 +110,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, order: list | None = None
 
     content = ["same", "size", "text_crc32"]
     groups = stored(seats.groupBy(*content).agg(F.count("*").alias("copies")).where("copies > 1"), "groups")
-    pieces = F.ceil(F.col("copies") * 4 * shards / F.lit(max(total, 1)))
+    full = F.col("copies") / F.lit(max(quota[-1], 1))
+    pieces = F.when(full > 1, F.ceil(full * 1.05)).otherwise(1)  # parts differ a little in size
     grouped = stored(seats.join(groups, content, "left").withColumn("unit", F.when(
         F.col("copies").isNotNull(), F.xxhash64(*content, F.pmod(F.xxhash64("seat"), pieces)))).drop("copies"), "units")
     single = grouped.where("unit is null").withColumn("cut", F.lit(2))

@@ -189,5 +189,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -
     """
     others = stored(near_duplicates(docs, shingle, distance).where("doc_id != component_id").select("doc_id"), "copies")
     own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-            .withColumn("_own", own).dropDuplicates(["doc_id", "_own"]).drop("_own"))
+    kept = docs.join(others, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"), "doc_id", own.alias("own"))
+    return kept.dropDuplicates(["doc_id", "own"]).select("row.*")

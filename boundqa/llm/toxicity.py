@@ -29,10 +29,14 @@ ORDINARY_BYTES, TOXIC_BYTES = 16_384, 1_024
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries and the weights of the calibrated curve; without dictionaries, a constant score."""
+    """Both dictionaries, the weights of the calibrated curve and the score from which a text should go.
+
+    Without dictionaries, the score is constant and no text goes.
+    """
     ordinary: bytes
     toxic: bytes
     weights: tuple[float, ...]
+    threshold: float = 2.0
 
 
 def windows(text: bytes) -> list[bytes]:
@@ -103,11 +107,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return beta / scale
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4_000, longest: int = 30_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4_000, longest: int = 30_000,
+                 most_windows: int = 100_000, false_alarms: float = 0.02) -> ToxicityModel:
     """Fit a model on ``docs`` (doc_id, text, ...) and ``labels`` (doc_id, toxic).
 
     The model is fitted on at most ``per_class`` documents of each label, drawn
-    by a hash of the id; those of more than ``longest`` bytes are left out.
+    by a hash of the id; those of more than ``longest`` bytes are left out.  The
+    ordinary dictionary is trained on at most ``most_windows`` of their windows,
+    spread evenly.  The threshold lets ``false_alarms`` of the ordinary texts
+    that calibrate the curve reach it.
     Only the drawn labels are sent to the documents, so no text is shuffled.
     Ordinary words are taken out of the toxic samples before the toxic
     dictionary is trained, and that dictionary extends the ordinary one, so the
@@ -130,21 +138,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4_000, lon
     learn = [i for i in range(len(texts)) if i % 3] or [0]
     words = telling_words([texts[i] for i in learn], [toxic[i] for i in learn])
     purged = [b" ".join(w for w in texts[i].lower().split() if w in words) for i in learn if toxic[i]]
-    ordinary = _dictionary(ORDINARY_BYTES, [w for i in learn if not toxic[i] for w in windows(texts[i])][:100_000])
+    common = [w for i in learn if not toxic[i] for w in windows(texts[i])]
+    ordinary = _dictionary(ORDINARY_BYTES, common[::-(-len(common) // most_windows) or 1])
     special = _dictionary(TOXIC_BYTES, [p for p in purged if len(p) >= 8])
     rest = [i for i in range(len(texts)) if i % 3 == 0]
     x = np.array([features(gains(texts[i], ordinary, special)) for i in rest])
     y = np.array([toxic[i] for i in rest], float)
     share = counts[1] / (counts[0] + counts[1])
     weight = np.where(y == 1, share / max(y.mean(), 1e-9), (1 - share) / max(1 - y.mean(), 1e-9))
-    return ToxicityModel(ordinary, special, tuple(fit_logistic(x, y, weight, ridge=0.05).tolist()))
+    fitted = fit_logistic(x, y, weight, ridge=0.05)
+    clean = np.sort(curve(x[y == 0] @ fitted))
+    threshold = float(clean[int(len(clean) * (1 - false_alarms))]) if len(clean) else 0.5
+    return ToxicityModel(ordinary, special, tuple(fitted.tolist()), max(threshold, 1e-9))
+
+
+def curve(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
 def score_text(text: bytes | None, model: ToxicityModel) -> float:
     if not model.ordinary:
         return model.weights[0]
-    z = float(features(gains(text or b"", model.ordinary, model.toxic)) @ np.array(model.weights))
-    return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+    return float(curve(features(gains(text or b"", model.ordinary, model.toxic)) @ np.array(model.weights)))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -165,3 +180,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     ship_package(docs.sparkSession)
     return docs.withColumn("score", toxicity(F.col("text"), model)).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` (text, ...) that score below the model's own threshold, with their columns as they are."""
+    ship_package(docs.sparkSession)
+    return docs.where(toxicity(F.col("text"), model) < model.threshold)

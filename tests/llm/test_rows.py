@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from boundqa.llm import mixing, neighbours, sharding, urls
@@ -22,6 +23,31 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_groups_that_fit_are_never_cut(spark):
+    for sizes, shards in (([8] * 120, 40), ([24] * 20 + [12] * 40, 40), ([60, 40, 30, 70, 55, 45, 1, 99], 4)):
+        texts = [i for i, n in enumerate(sizes) for _ in range(n)]
+        random.Random(5).shuffle(texts)
+        docs = spark.createDataFrame([(i, f"text {t:03}") for i, t in enumerate(texts)], "doc_id long, text string")
+        held = defaultdict(set)
+        for r in sharding.shard_documents(docs, shards=shards).collect():
+            held[texts[r.doc_id]].add(r.shard)
+        assert all(len(found) == 1 for found in held.values())
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    extra = ["score", "predicted", "leaks", "_at", "_own", "row", "own", "unit", "slot"]
+    docs = spark.createDataFrame([(i, f"text number {i} of some words", "en", "s", 9, *extra) for i in range(30)],
+                                 "doc_id long, text string, lang string, source string, n_chars int, "
+                                 + ", ".join(f"{c} string" for c in extra))
+    docs.limit(0).select("doc_id", F.lit(0).alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "Question: what is it? Answer: nothing of the kind at all")], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and all(r[c] == c for r in kept.collect() for c in extra), name
+
+
 def test_groups_stay_together_when_every_document_has_copies(spark):
     for sizes, most in (([2] * 500, 0), ([3] * 330 + [5] * 2, 3), ([2, 3, 7, 20] * 31 + [8], 9)):
         texts = [i for i, n in enumerate(sizes) for _ in range(n)]
