@@ -16,9 +16,8 @@ from boundqa.session import new_output_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose toxicity score is below 0.7."""
-    model = queries.toxicity_model(spark, sf_dir)
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    """Keep documents that score below the threshold at which one clean document in fifty would go."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +27,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    marked = decontaminate.mark_leaks(docs, queries.read(spark, sf_dir, "benchmark"))
-    return marked.where(F.size("leaks") == 0).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    marked = decontaminate.mark_leaks(rows, queries.read(spark, sf_dir, "benchmark"))
+    return marked.where(F.size("leaks") == 0).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
