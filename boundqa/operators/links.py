@@ -30,9 +30,24 @@ def latest_probes(probes: DataFrame) -> DataFrame:
     )
 
 
-def resolve_redirects(latest: DataFrame) -> DataFrame:
+def led_by(latest: DataFrame, urls: DataFrame) -> DataFrame:
+    """(url): the given ones and all whose redirects lead to one of them within the hop limit."""
+    links = latest.where(F.col("status").isin(REDIRECT_STATUSES)).select("url", F.col("location").alias("target"))
+    found = ahead = materialize(urls.select("url").distinct())
+    for _ in range(MAX_REDIRECT_HOPS + 1):
+        ahead = materialize(links.join(ahead.select(F.col("url").alias("target")), "target", "left_semi")
+                            .select("url").distinct().join(found, "url", "left_anti"))
+        if ahead.isEmpty():
+            break
+        found = materialize(found.unionByName(ahead))
+    return found
+
+
+def resolve_redirects(latest: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """Follow redirects to a final status; more than ten hops or a loop gives null.
 
+    With ``urls``, only these are resolved.
+
     Each round joins only the still-unresolved URLs to the latest-probe table
     and materialises what is left, so the work shrinks with every hop and the
     loop ends as soon as no URL is pending (at most ten rounds).
@@ -44,7 +59,8 @@ def resolve_redirects(latest: DataFrame) -> DataFrame:
         F.col("status").alias("t_status"),
         F.when(is_redirect, F.col("location")).alias("t_next"),
     )
-    state = latest.select(
+    asked = latest if urls is None else latest.join(urls, "url", "left_semi")
+    state = asked.select(
         "url", "probed_at",
         F.when(is_redirect, F.col("location")).alias("pending"),
         F.when(is_redirect, F.lit(None)).otherwise(F.col("status")).cast("int").alias("final"),

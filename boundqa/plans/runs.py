@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from boundqa.operators import manifest_rules as MR
 from boundqa.operators import verdicts as V
 from boundqa.plans.analytics import gate_of
-from boundqa.plans.common import codes, listing, loaded_manifest, url_statuses
+from boundqa.plans.common import codes, url_statuses
 from boundqa.plans.verdicts import REPORT_COLUMNS, report_of, results_of_decoded, write_report
 from boundqa.session import materialize, new_output_dir
 from boundqa.sources import archives as A
+from boundqa.sources.manifest import load_manifest, release_listing
 from boundqa.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["run_id", "release", "checked", "rows", "failing_rows", "manifest_passed",
@@ -68,29 +69,44 @@ def _default_base(spark: SparkSession) -> str:
     return new_output_dir(spark, "release-checks")
 
 
-def check_runs(spark: SparkSession, root: str, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def release_ranges(requests: DataFrame, releases: int) -> list[tuple[str, str]]:
+    """(lowest, highest) name of each group of about ``releases`` requested releases, in name order."""
+    names = requests.select("release").distinct()
+    groups = max(1, -(-names.count() // releases))
+    dealt = names.repartitionByRange(groups, "release").select("release", F.spark_partition_id().alias("group"))
+    return sorted((r["low"], r["high"]) for r in dealt.groupBy("group").agg(
+        F.min("release").alias("low"), F.max("release").alias("high")).collect())
+
+
+def check_runs(spark: SparkSession, root: str, requests: DataFrame, statuses: DataFrame | None = None,
+               names: tuple[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(outcomes, report rows per run) for the given requests.
 
+    With ``names``, the lowest and highest requested release, only rows of the
+    releases between them are read.  ``statuses`` are URL statuses found before.
+
     The manifest is checked only for releases that pass the gate, archives are
     decoded only for rows of releases some run checks with boundaries on, and
     URL statuses are resolved once for all runs.
     """
+    asked = F.lit(True) if names is None else F.col("release").between(*names)
     requests = materialize(requests)
-    loaded = loaded_manifest(spark, root)
-    gate = gate_of(requests, read_table(spark, root, "release_files"), loaded)
+    loaded = load_manifest(read_table(spark, root, "manifests").where(asked))
+    gate = gate_of(requests, read_table(spark, root, "release_files").where(asked), loaded)
     checked_names = gate.filter("checked").select("release")
     boundary_names = requests.filter("check_boundary").select("release").distinct().join(
         checked_names, "release", "left_semi")
 
     loaded_c = loaded.join(checked_names, "release", "left_semi")
-    checked = materialize(MR.manifest_check(loaded_c, codes(spark, root), listing(spark, root),
-                                            url_statuses(spark, root)))
+    checked = materialize(MR.manifest_check(loaded_c, codes(spark, root),
+                                            release_listing(read_table(spark, root, "release_files").where(asked)),
+                                            statuses or url_statuses(spark, root)))
     counts = checked.groupBy("release").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("n_failed") > 0, 1)).alias("failing_rows"))
     passed = MR.manifest_summary(checked).select("release", "passed")
 
     paths = MR.with_expected_path(loaded_c.join(boundary_names, "release", "left_semi"))
-    archives = A.named_archives(read_table(spark, root, "archives"), paths)
+    archives = A.named_archives(read_table(spark, root, "archives").where(asked), paths)
     verdicts, _ = results_of_decoded(A.decode_archives(archives))
     checks = materialize(V.archive_check(paths, verdicts))
     arch = checks.groupBy("release").agg(
@@ -123,27 +139,31 @@ def check_runs(spark: SparkSession, root: str, requests: DataFrame) -> tuple[Dat
     return outcomes, per_run
 
 
-def run_attempt(spark: SparkSession, root: str, requests: DataFrame, base: str, attempt: str) -> None:
+def run_attempt(spark: SparkSession, root: str, requests: DataFrame, base: str, attempt: str,
+                statuses: DataFrame | None = None, names: tuple[str, str] | None = None) -> None:
     """Check the given requests and commit them as one attempt (reports first, outcomes last)."""
-    outcomes, per_run = check_runs(spark, root, requests)
+    outcomes, per_run = check_runs(spark, root, requests, statuses, names)
     base = base.rstrip("/")
     write_report(per_run, f"{base}/reports/attempt={attempt}", by=["run_id", "release"])
     outcomes.write.mode("errorifexists").parquet(f"{base}/outcomes/attempt={attempt}")
 
 
-def release_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def release_check(spark: SparkSession, root: str, out: str | None = None, releases: int = 500) -> DataFrame:
     """One outcome row per requested run; reports are written per checked run.
 
-    Runs already committed under ``out`` are not recomputed, so calling this
-    again on the same folder (after a stop, or at all) finishes only the
-    missing runs and otherwise changes nothing.
+    Runs are checked and committed by groups of about ``releases`` releases.
+    Those already committed under ``out`` are not recomputed, so calling this
+    again on the same folder (after a stop, or at all) finishes only the missing
+    groups and otherwise changes nothing.
     """
     base = out or _default_base(spark)
     requests = read_table(spark, root, "release_requests")
     done = read_outcomes(spark, base).select("run_id")
-    todo = requests.join(done, "run_id", "left_anti")
-    if todo.limit(1).count():
-        run_attempt(spark, root, todo, base, uuid.uuid4().hex)
+    todo = materialize(requests.join(done, "run_id", "left_anti"))
+    if not todo.isEmpty():
+        statuses = url_statuses(spark, root)
+        for names in release_ranges(todo, releases):
+            run_attempt(spark, root, todo.where(F.col("release").between(*names)), base, uuid.uuid4().hex, statuses, names)
     return read_outcomes(spark, base).join(requests.select("run_id"), "run_id", "left_semi")
 
 

@@ -1,4 +1,4 @@
-"""Versioned Parquet snapshots for stream state, committed by Spark's ``_SUCCESS`` file.
+"""Versioned Parquet tables for stream state, committed by Spark's ``_SUCCESS`` file.
 
 A version is written to ``<base>/v=<version>/try=<id>``.  A try counts once
 its ``_SUCCESS`` file exists; a try interrupted part way is simply never read.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,21 +48,27 @@ def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def latest(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest committed snapshot (older than ``before`` if given), or an empty frame."""
-    versions = [v for v in committed_versions(spark, base) if before is None or v[0] < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[-1][1])
+def current(spark: SparkSession, base: str, schema: str, key: str, before: int | None = None) -> DataFrame:
+    """The newest row of each ``key`` over all committed versions (older than ``before`` if given).
 
+    A version therefore holds only the rows that it adds or changes.
+    """
+    paths = [path for version, path in committed_versions(spark, base) if before is None or version < before]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if len(paths) < 2:
+        return rows
+    version = F.regexp_extract(F.col("_metadata.file_path"), "/v=([0-9]+)/try=", 1)
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*[c for c in rows.columns if c != key]), version).alias("row"))
+    return newest.select(key, "row.*").select(*rows.columns)
 
-def commit(df: DataFrame, base: str, version: int) -> bool:
-    """Write ``df`` as ``version`` unless that version is already committed; True if written."""
+
+def commit(df: DataFrame, base: str, version: int, by: tuple[str, ...] = ()) -> bool:
+    """Write ``df`` as ``version``, in folders ``by`` columns, unless that version is already committed; True if written."""
     spark = df.sparkSession
     target = version_dir(base, version)
     if _committed_try(spark, target):
         return False
-    df.write.mode("errorifexists").parquet(f"{target}/try={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").partitionBy(*by).parquet(f"{target}/try={uuid.uuid4().hex}")
     return True
 
 

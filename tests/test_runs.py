@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boundqa.plans import common, runs, verdicts
 from boundqa.plans.manifest import RELEASE_RULE_COUNTS_SQL
-from boundqa.sources.tables import read_table
+from boundqa.sources.tables import SCHEMAS, read_table
 from boundqa.streaming import jobs, store
 from tests.compare import duck
 from tests.conftest import data_dir
@@ -76,6 +77,29 @@ def test_resume_finishes_only_missing_runs(spark, scratch, fresh):
     assert {r.run_id for r in report.select("run_id").distinct().collect()} == checked
 
 
+def test_a_stop_repeats_only_unfinished_groups(spark, scratch, monkeypatch):
+    # Made up for the test: seven requests and a check that writes bare outcomes and ends early once.
+    requests = spark.createDataFrame([(i, f"r{i // 2}", None, True, True, False) for i in range(7)], SCHEMAS["release_requests"])
+    requests.write.parquet(f"{scratch}/release_requests.parquet")
+    groups = []
+
+    def attempt(spark, root, asked, base, name, statuses, names):
+        if len(groups) == 2:
+            groups.append("stopped")
+            raise RuntimeError("stopped")
+        groups.append(sorted(r.run_id for r in asked.collect()))
+        rows = [(i, "r", False, None, None, None, None, None) for i in groups[-1]]
+        spark.createDataFrame(rows, runs.OUTCOME_SCHEMA).write.parquet(f"{base}/outcomes/attempt={name}")
+
+    monkeypatch.setattr(runs, "run_attempt", attempt)
+    monkeypatch.setattr(runs, "url_statuses", lambda spark, root: None)
+    with pytest.raises(RuntimeError):
+        runs.release_check(spark, scratch, f"{scratch}/out", releases=1)
+    assert sorted(r.run_id for r in runs.release_check(spark, scratch, f"{scratch}/out", releases=1).collect()) == list(range(7))
+    written = [g for g in groups if g != "stopped"]
+    assert len(written) == 4 and sorted(sum(written, [])) == list(range(7))
+
+
 def _split(spark, root, table, scratch, parts=3):
     """Write a table as several files, to feed a file stream."""
     folder = os.path.join(scratch, f"src-{table}")
@@ -129,3 +153,15 @@ def test_url_statuses_survive_a_stop_between_their_two_tables(spark, scratch):
     assert jobs.merge_probes(spark, scratch, probes, 0)
     assert [r.status for r in jobs.read_url_status(spark, scratch).collect()] == [200]
     assert not jobs.merge_probes(spark, scratch, probes, 0)
+
+
+def test_an_upsert_writes_only_what_leads_to_a_changed_url(spark, scratch):
+    schema = "url string, status int, location string, probed_at timestamp"
+    first, later = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    chain = [("a", 301, "b", first), ("b", 302, "c", first), ("c", 200, None, first), ("d", 301, "a", first), ("e", 200, None, first)]
+    jobs.url_status_upsert(spark, scratch, spark.createDataFrame(chain, schema))
+    change = spark.createDataFrame([("b", 404, None, later), ("e", 200, None, first)], schema)
+    got = {r.url: (r.status, r.hops) for r in jobs.url_status_upsert(spark, scratch, change).collect()}
+    assert got == {"a": (404, 1), "b": (404, 0), "c": (200, 0), "d": (404, 2), "e": (200, 0)}
+    written = [spark.read.parquet(path) for _, path in store.committed_versions(spark, f"{scratch}/status")]
+    assert sorted(r.url for r in written[1].collect()) == ["a", "b", "d"]
