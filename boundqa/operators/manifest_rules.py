@@ -95,15 +95,15 @@ def manifest_check(loaded: DataFrame, codes: DataFrame, listing: DataFrame, stat
     return df.withColumn("n_failed", R.count_true([F.col(flag(c)) for c in SCORED_RULES]))
 
 
-def manifest_findings(checked: DataFrame) -> DataFrame:
-    """Long form: one row per failing rule per manifest row, with its category."""
+def manifest_findings(checked: DataFrame, *keep: str) -> DataFrame:
+    """Long form: one row per failing rule per manifest row, with its category and the columns to ``keep``."""
     entries = [
         F.when(F.col(flag(col)), F.struct(F.lit(code).alias("rule"), F.lit(cat).cast("string").alias("category")))
         for code, col, cat in R.MANIFEST_RULES
     ]
     return (
-        checked.select("release", "row_id", F.explode(F.array_compact(F.array(*entries))).alias("f"))
-        .select("release", "row_id", "f.rule", "f.category")
+        checked.select("release", "row_id", *keep, F.explode(F.array_compact(F.array(*entries))).alias("f"))
+        .select("release", "row_id", *keep, "f.rule", "f.category")
     )
 
 
@@ -132,3 +132,15 @@ def release_rule_counts(checked: DataFrame) -> DataFrame:
     aggs += [F.count(F.when(F.col(flag(c)), 1)).alias(c) for c in SCORED_RULES]
     aggs.append(F.count(F.when(F.col("n_failed") > 0, 1)).alias("failing_rows"))
     return checked.groupBy("release").agg(*aggs).withColumn("passed", F.col("failing_rows") == 0)
+
+
+def finding_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(release, file_name, boundary_level, rule, before, after): rows with each finding in two states of a manifest.
+
+    Both are checked manifests.  Rows are told apart by file name and level, not
+    by their place in the sheet, which corrections may move.
+    """
+    what = ["file_name", "boundary_level"]
+    sides = manifest_findings(before, *what).withColumn("now", F.lit(False)).unionByName(
+        manifest_findings(after, *what).withColumn("now", F.lit(True)))
+    return sides.groupBy("release", *what, "rule").agg(F.count_if(~F.col("now")).alias("before"), F.count_if("now").alias("after"))

@@ -26,19 +26,34 @@ def manifest_load(spark: SparkSession, root: str) -> DataFrame:
     return loaded_manifest(spark, root).select(*src.LOADED_COLUMNS)
 
 
-def workbook_load(spark: SparkSession, root: str, problems: str | None = None) -> DataFrame:
-    """Each release's manifest, read from its workbook file.
+def read_workbooks(spark: SparkSession, root: str, problems: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(manifest rows, releases) read from the workbook files; ``releases`` are those whose workbook could be read.
 
     Workbooks that can't be read are written as a CSV table of release, workbook
     and error to the folder ``problems`` (by default a new one in the checkpoint
     directory); if there are any, a warning names it.
     """
-    rows, unreadable = load_workbooks(read_table(spark, root, "workbooks"))
+    workbooks = read_table(spark, root, "workbooks")
+    rows, unreadable = load_workbooks(workbooks)
     target = problems or new_output_dir(spark, "unreadable-workbooks")
     unreadable.write.csv(target, header=True)
     if count := unreadable.count():
-        warnings.warn(f"{count} workbooks could not be read; see {target}", stacklevel=2)
-    return rows
+        warnings.warn(f"{count} workbooks could not be read; see {target}", stacklevel=3)
+    return rows, workbooks.select("release").distinct().join(unreadable, "release", "left_anti")
+
+
+def workbook_load(spark: SparkSession, root: str, problems: str | None = None) -> DataFrame:
+    """Each release's manifest, read from its workbook file; see ``read_workbooks`` for those that can't be read."""
+    return read_workbooks(spark, root, problems)[0]
+
+
+def correction_progress(spark: SparkSession, root: str, problems: str | None = None) -> DataFrame:
+    """Findings of the manifests as loaded earlier next to those of the workbooks as they are now."""
+    rows, readable = read_workbooks(spark, root, problems)
+    known = loaded_manifest(spark, root).join(readable, "release", "left_semi")
+    statuses = url_statuses(spark, root)
+    before, after = (MR.manifest_check(m, codes(spark, root), listing(spark, root), statuses) for m in (known, rows))
+    return MR.finding_changes(before, after)
 
 
 def expected_path(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Findings per manifest row, what to correct, and the published dataset, on one small release made in the test."""
 
+import json
 from datetime import datetime
 
 import pytest
 
-from boundqa.plans import published, sql, verdicts
+from boundqa.plans import manifest, published, sql, verdicts
 from boundqa.sources.tables import SCHEMAS
 from tests import shapes as S
+from tests.test_workbooks import inline, workbook
 
 BOW_TIE = [[(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]]
 SQUARE = S.square(0, 0, 4)
@@ -85,6 +87,41 @@ def test_published_units_and_their_tree(spark, root, tmp_path):
     assert tree == {("ADM1", i): (0, 1.0) for i in range(3)}
 
 
+def test_geojson_files_and_their_catalogue(spark, root, tmp_path):
+    rows = {(r.alpha3, r.level): r for r in published.boundary_files(spark, root, str(tmp_path / "files")).collect()}
+    assert {k: (r.units, r.source_1, r.license, r.boundary_year) for k, r in rows.items()} == {
+        ("AAA", "ADM0"): (1, "s", LICENSE, None), ("AAA", "ADM1"): (3, "s", LICENSE, None)}
+    with open(rows["AAA", "ADM0"].location, encoding="utf-8") as file:
+        country = json.load(file)
+    assert country == {"type": "FeatureCollection", "features": [{
+        "type": "Feature", "properties": {"unit_name": " Ållé  x", "unit_id": "A-1"},
+        "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]]]}}]}
+    with open(rows["AAA", "ADM1"].location, encoding="utf-8") as file:
+        assert [f["properties"]["unit_name"] for f in json.load(file)["features"]] == ["One", "Two", None]
+
+
+def test_corrected_and_new_findings(spark, tmp_path):
+    header = "".join(inline(f"{c}1", name) for c, name in zip("ABCD", ["Processed File Name", "Boundary Level", "Source 1", "License"]))
+    now = [("BBB_ADM0.zip", "ADM0", "s", "Other"), ("AAA_ADM0.zip", "ADM0", "s", LICENSE)]
+    sheet = f'<row r="1">{header}</row>' + "".join(
+        f'<row r="{i}">' + "".join(inline(f"{c}{i}", v) for c, v in zip("ABCD", row)) + "</row>" for i, row in enumerate(now, 2))
+    old = [("AAA_ADM0.zip", "ADM0", None, LICENSE), ("BBB_ADM0.zip", "ADM0", "s", "none"), ("BBB_ADM0.zip", "ADM0", "s", "none")]
+    tables = {
+        "manifests": [(release, "m.xlsx", i, name, level, source, None, given, None, URL, URL, None, None, None, AT)
+                      for release in ("r", "broken", "gone") for i, (name, level, source, given) in enumerate(old)],
+        "workbooks": [("r", "m.xlsx", workbook(sheet)), ("broken", "m.xlsx", b"")],
+        "release_files": [("r", f"ADM0/{c}_ADM0.zip", False, 1, AT) for c in ("AAA", "BBB")],
+        "countries": [("a", 1, "AAA"), ("b", 2, "BBB")], "url_probes": [(URL, AT, 200, None, None, 5)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.warns(UserWarning, match="1 workbooks"):
+        got = {tuple(r) for r in manifest.correction_progress(spark, str(tmp_path)).collect()}
+    a, b = (("r", f"{c}_ADM0.zip", "ADM0") for c in ("AAA", "BBB"))
+    assert got == {(*a, "SOURCE_MISSING", 1, 0), (*b, "LICENSE_UNKNOWN", 2, 0), (*b, "STAGING", 1, 0), (*b, "LICENSE_DETAIL", 0, 1),
+                   *{(*k, rule, 0, 1) for k in (a, b) for rule in ("LICENSE_URL", "SOURCE_URL")}}
+
+
 def test_checks_and_decoders_in_sql(spark, root):
     health = {r.release: tuple(r)[1:] for r in sql.archive_health_by_release(spark, root).collect()}
     assert health == {"r": (5, 4 + 4 + 3 + 4, 1, 2), "s": (1, 0, 1, None)}

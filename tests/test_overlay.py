@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from boundqa.operators import overlay, regions, repair
+from boundqa.operators import overlay, points, regions, repair
 from boundqa.plans import published
 from boundqa.sources.archives import GEOMETRY_TYPE
 from tests.jts import Jts
@@ -104,3 +104,14 @@ def test_repair_changes(spark):
         r = got[i]
         assert r.area_before == pytest.approx(before) and r.area_after == pytest.approx(areas[i] if after is None else after)
         assert r.area_after == pytest.approx(r.area_before - r.lost + r.gained) and r.lost >= 0 and r.gained >= 0
+
+
+def test_units_at_points(spark):
+    units = [(0, [[square(0, 0, 4), square(1, 1, 2)[::-1]]]), (1, [[square(1, 1, 1)], [square(8, 8, 1)]]), (2, [])]
+    rows = spark.createDataFrame([(i, exact(g)) for i, g in units], f"unit int, geometry {GEOMETRY_TYPE}")
+    places = {(0.5, 0.5): {0}, (0, 2): {0}, (4, 4): {0}, (1, 1.5): {0, 1}, (1.5, 1.5): {1}, (2.5, 2.5): {None}, (3, 3): {0}, (2, 2): {1},
+              (8.5, 8): {1}, (8.5, 8.5): {1}, (9, 9): {1}, (5, 2): {None}, (-1, 0): {None}, (float("nan"), 1): {None}, (None, 1): {None}}
+    asked = [(n, None if x is None else float(x), float(y)) for n, (x, y) in enumerate(places)]
+    got = points.units_at(spark.createDataFrame(asked + asked[:1], "n int, x double, y double"), rows).collect()
+    assert [{r.unit for r in got if r.n == n} for n in range(len(places))] == list(places.values())
+    assert len([r for r in got if r.n == 0]) == 2  # a repeated point keeps its own row
