@@ -14,13 +14,8 @@ from boundqa.sources import archives as A
 _FEATURE = ["release", "rel_path", "feature_idx"]
 
 
-def identified(features: DataFrame) -> DataFrame:
-    """Features with a unique ``fid``, materialised so the id is stable for every later join."""
-    return materialize(features.withColumn("fid", F.monotonically_increasing_id()))
-
-
 def feature_table(spark: SparkSession, root: str, only_named: bool = False) -> DataFrame:
-    return identified(A.features(decoded(spark, root, only_named)))
+    return A.features(decoded(spark, root, only_named))
 
 
 def validity_of(features: DataFrame) -> DataFrame:
@@ -67,41 +62,44 @@ def geometry_repair(spark: SparkSession, root: str) -> DataFrame:
     return repaired_of(f, materialize(validity_of(f)))
 
 
-def status_of(features: DataFrame, validity: DataFrame, repaired: DataFrame) -> DataFrame:
-    """valid, fixable, unfixable or unreadable for every feature row."""
+def status_of(validity: DataFrame, repaired: DataFrame) -> DataFrame:
+    """valid, fixable, unfixable or unreadable for every feature row, with the repaired geometry of those that have one."""
     r = repaired.select(*_FEATURE, "repaired_valid", F.col("geometry").alias("repaired_geometry"))
-    j = features.select(*_FEATURE, "geometry").join(validity, _FEATURE, "left").join(r, _FEATURE, "left")
     status = (
-        F.when(F.col("geometry").isNull(), "unreadable")
+        F.when(F.col("is_valid").isNull(), "unreadable")
         .when(F.col("is_valid"), "valid")
         .when(F.coalesce(F.col("repaired_valid"), F.lit(False)), "fixable")
         .otherwise("unfixable")
     )
-    return j.withColumn("status", status)
+    return validity.join(r, _FEATURE, "left").select(*_FEATURE, status.alias("status"), "repaired_geometry")
 
 
-def feature_status_table(spark: SparkSession, root: str, only_named: bool = False) -> DataFrame:
-    f = feature_table(spark, root, only_named)
-    v = materialize(validity_of(f))
-    return materialize(status_of(f, v, repaired_of(f, v)))
+def status_of_features(features: DataFrame) -> DataFrame:
+    v = materialize(validity_of(features))
+    return materialize(status_of(v, repaired_of(features, v)))
 
 
 def feature_status(spark: SparkSession, root: str) -> DataFrame:
-    return feature_status_table(spark, root).select(*_FEATURE, "status")
+    return status_of_features(feature_table(spark, root)).select(*_FEATURE, "status")
 
 
-def export_of(status: DataFrame) -> DataFrame:
-    geometry = (
-        F.when(F.col("status") == "fixable", F.col("repaired_geometry"))
-        .when(F.col("status") == "unreadable", F.lit(None))
-        .otherwise(F.col("geometry"))
-    )
-    return status.select(*_FEATURE, "status", geometry.alias("geometry"))
+def export_of(features: DataFrame, status: DataFrame) -> DataFrame:
+    """Features with their status; fixable ones with their repaired geometry, unreadable ones with none."""
+    geometry = F.when(F.col("status") == "fixable", F.col("repaired_geometry")).when(F.col("status") != "unreadable", F.col("geometry"))
+    return features.select(*_FEATURE, "geometry").join(status, _FEATURE).select(*_FEATURE, "status", geometry.alias("geometry"))
+
+
+def corrected_features(spark: SparkSession, root: str) -> DataFrame:
+    f = feature_table(spark, root)
+    return export_of(f, status_of_features(f))
 
 
-def write_repaired_features(status: DataFrame, path: str) -> str:
-    """Write the corrected feature table as Parquet partitioned by release, to a new ``path``; returns it."""
-    export_of(status).repartition("release").write.partitionBy("release").parquet(path)
+def write_repaired_features(features: DataFrame, path: str) -> str:
+    """Write the corrected feature table as Parquet partitioned by release, to a new ``path``; returns it.
+
+    Features are dealt out in key order, so a large release is written by several tasks.
+    """
+    features.repartitionByRange(*_FEATURE).write.partitionBy("release").parquet(path)
     return path
 
 
@@ -112,6 +110,6 @@ def repaired_features_export(spark: SparkSession, root: str, path: str | None =
     checkpoint directory), partitioned by release, and read back.
     """
     target = path or new_output_dir(spark, "repaired-features")
-    write_repaired_features(feature_status_table(spark, root), target)
+    write_repaired_features(corrected_features(spark, root), target)
     schema = (f"rel_path string, feature_idx int, status string, geometry {A.GEOMETRY_TYPE}, release string")
     return spark.read.schema(schema).parquet(target).select(*_FEATURE, "status", "geometry")

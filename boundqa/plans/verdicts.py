@@ -10,7 +10,7 @@ from boundqa.operators import manifest_rules as MR
 from boundqa.operators import verdicts as V
 from boundqa.plans.archives import bounds_of, crs_check_of, decoded, first_envelopes_of, layer_flags
 from boundqa.plans.common import checked_manifest, loaded_manifest
-from boundqa.plans.geometry import identified, repaired_of, status_of, validity_of
+from boundqa.plans.geometry import status_of_features
 from boundqa.session import materialize, new_output_dir
 from boundqa.sources import archives as A
 from boundqa.sources.manifest import LOADED_COLUMNS
@@ -28,9 +28,8 @@ def archive_results(spark: SparkSession, root: str, only_named: bool = False) ->
 
 def results_of_decoded(d: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(verdicts, feature status) from a decoded archive table."""
-    f = identified(A.features(d))
-    v = materialize(validity_of(f))
-    status = materialize(status_of(f, v, repaired_of(f, v)))
+    f = A.features(d)
+    status = status_of_features(f)
     layers = layer_flags(A.layers(d))
     bounds = bounds_of(first_envelopes_of(f))
     scan = V.scan_until_failure(status)
@@ -149,7 +148,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def passing_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(latest passing archive per country and level, its layers, their features with status).
+    """(latest passing archive per country and level, the decoded archives, the status of their features).
 
     Only archives of manifest rows that pass every rule are decoded.
     """
@@ -162,7 +161,7 @@ def passing_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     key = F.struct("loaded_at", "release", (-F.col("row_id")).alias("neg_row"))
     best = F.max_by(F.struct("release", "row_id", "loaded_at", "rel_path"), key)
     latest = cand.groupBy("alpha3", "level").agg(best.alias("b")).select("alpha3", "level", "b.*")
-    return materialize(latest), A.layers(d), status
+    return materialize(latest), d, status
 
 
 def latest_passing_boundaries(spark: SparkSession, root: str) -> DataFrame:

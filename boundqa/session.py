@@ -71,6 +71,17 @@ def materialize(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    The table is computed once and survives lost executors, and later steps
+    read only the columns they need.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

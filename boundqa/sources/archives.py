@@ -3,7 +3,8 @@
 Each archive is unzipped and decoded exactly once, in an Arrow-batched
 ``mapInArrow`` task, into one long table whose ``kind`` column says whether a
 row describes the archive's layer, one zip member or one feature.  The table is
-materialised, so every check reads the decoded rows instead of decoding again.
+stored, so every check reads the columns it needs of the decoded rows instead
+of decoding again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from boundqa.functions.attributes import layer_attributes
 from boundqa.functions.shapefile import read_layer
-from boundqa.session import materialize, ship_package
+from boundqa.session import ship_package, stored
 
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -112,7 +113,9 @@ _ARROW_NAMES = list(_ARROW_TYPES) + ["geometry", "ring_roles"]
 
 
 def decode_archives(archives: DataFrame, depth: str = "features") -> DataFrame:
-    """Decode every archive row once, as far as ``depth`` says (see ``read_layer``), and materialise the long result table.
+    """Decode every archive row once, as far as ``depth`` says (see ``read_layer``), and store the long result table.
+
+    Each row gets a ``fid`` of its own.
 
     Archives are decoded where they are read.  Only a table of fewer files than
     there are cores is spread over tasks first; a single very large archive is
@@ -122,7 +125,8 @@ def decode_archives(archives: DataFrame, depth: str = "features") -> DataFrame:
     ship_package(spark)
     if depth == "features" and len(archives.inputFiles()) < spark.sparkContext.defaultParallelism:
         archives = archives.repartition("release", "rel_path")
-    return materialize(archives.mapInArrow(partial(_decode_batches, depth=depth), DECODED_SCHEMA))
+    rows = archives.mapInArrow(partial(_decode_batches, depth=depth), DECODED_SCHEMA)
+    return stored(rows.withColumn("fid", F.monotonically_increasing_id()), "decoded")
 
 
 def named_archives(archives: DataFrame, paths: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ def members(decoded: DataFrame) -> DataFrame:
 def features(decoded: DataFrame) -> DataFrame:
     """One row per shapefile record of readable layers (read_error null or no_prj)."""
     return decoded.filter(F.col("kind") == "feature").select(
-        "release", "rel_path", "feature_idx", "geom_type", "n_vertices", "geometry", "ring_roles")
+        "release", "rel_path", "feature_idx", "geom_type", "n_vertices", "geometry", "ring_roles", "fid")
 
 
 def attributes(archives: DataFrame, layers: DataFrame) -> DataFrame:
