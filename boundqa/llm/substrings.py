@@ -128,7 +128,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     def match(batches):
         rows = (row for batch in batches for row in batch.to_pylist())
         for anchor, group in groupby(rows, key=lambda r: r["anchor"]):
-            group = list(group)  # CROWDED pieces at most
+            group = list({r["piece"]: r for r in group}.values())  # CROWDED at most; once each if a doc_id is repeated
             masks = earlier_windows([(r["words"].split(), r["n"]) for r in group], window)
             yield pa.RecordBatch.from_pydict({"anchor": pa.array([anchor] * len(group), pa.int64()),
                                               "piece": pa.array([r["piece"] for r in group], pa.int64()),
@@ -144,7 +144,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                             F.md5(F.array_join(F.slice("parts", F.col("i") + 1, window), " ")).alias("digest")), "windows")
     first = single.groupBy("digest").agg(F.min("at").alias("first"))
     spread = single.join(first, "digest").groupBy("anchor", "piece").agg(
-        F.sum(F.when(F.col("at") != F.col("first"), F.expr("shiftleft(1L, i)")).otherwise(0)).alias("mask"))
+        F.bit_or(F.when(F.col("at") != F.col("first"), F.expr("shiftleft(1L, i)")).otherwise(F.lit(0).cast("long"))).alias("mask"))
     masks = stored(matched.union(spread), "masks")
 
     # Stored, so that the join below deals both its sides out anew and can split a passage that very many share.

@@ -51,6 +51,15 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch, crowded):
     assert [(r.n_words, r.n_removed, r.kept) for r in got] == repeats_removed(texts)
 
 
+@pytest.mark.parametrize("crowded", [500, 1])
+def test_rows_that_share_an_id_lose_nothing_to_each_other(spark, monkeypatch, crowded):
+    monkeypatch.setattr(substrings, "CROWDED", crowded)
+    shared = " ".join(f"s{i}" for i in range(40))
+    texts = [(1, f"a b c {shared} d"), (1, f"a b c {shared} d"), (2, f"x {shared} y z"), (3, f"{shared} q"), (3, f"{shared} q")]
+    rows = substrings.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(1, 0), (1, 0), (2, 40), (3, 40), (3, 40)]
+
+
 def test_rows_without_id_stay_whole(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(None, text), (None, text), (4, text)], "doc_id long, text string")
