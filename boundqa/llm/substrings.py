@@ -26,6 +26,8 @@ from boundqa.session import ship_package
 ANCHOR = 5
 #: An anchor with more different pieces than this is shared out by single windows.
 CROWDED = 500
+#: Pieces that a task hands on together.
+AT_ONCE = 50_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,28 +86,35 @@ def earlier_windows(found: list[tuple[list[bytes], int]], window: int) -> list[i
     return masks
 
 
-def _located(docs: DataFrame, window: int, anchors_only: bool) -> DataFrame:
+def _located(docs: DataFrame, window: int) -> DataFrame:
+    """(anchor, piece, doc, start, n) of every piece of the texts."""
     def scan(batches):
         for batch in batches:
-            for i, text in enumerate(batch["text"]):
+            found, rows = [], 0
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 anchor, content, start, n = pieces((text.as_py() or b"").split(), window)
-                columns = {"anchor": anchor}
-                if not anchors_only:
-                    columns |= {"piece": content, "doc": np.full(len(n), batch["doc_id"][i].as_py(), np.int64),
-                                "start": start, "n": n.astype("i4")}
-                if len(n):
-                    yield pa.RecordBatch.from_pydict(columns)
+                found.append((anchor, content, np.full(len(n), doc, np.int64), start, n.astype("i4")))
+                rows += len(n)
+                if rows > AT_ONCE:
+                    yield together(found)
+                    found, rows = [], 0
+            if rows:
+                yield together(found)
 
-    schema = "anchor long" if anchors_only else "anchor long, piece long, doc long, start long, n int"
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(scan, schema)
+    def together(found):
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "piece", "doc", "start", "n"])
+
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        scan, "anchor long, piece long, doc long, start long, n int")
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(doc, start, mask): a bit for each window from ``start`` on that occurs earlier in the corpus."""
     named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    twice = stored(_located(named, window, True).groupBy("anchor").agg(F.count("*").alias("times"))
+    located = stored(_located(named, window), "located")
+    twice = stored(located.groupBy("anchor").agg(F.count("*").alias("times"))
                    .where("times > 1").select("anchor"), "anchors")
-    places = stored(_located(named, window, False).join(twice, "anchor"), "places")
+    places = stored(located.join(twice, "anchor"), "places")
     different = stored(places.groupBy("anchor", "piece").agg(
         F.min(F.struct("doc", "start", "n")).alias("first")).select("anchor", "piece", "first.*"), "pieces")
     kinds = stored(different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "contested")
