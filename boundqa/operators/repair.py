@@ -200,6 +200,11 @@ def _assemble(pdf: pd.DataFrame) -> pd.DataFrame:
 REPAIRED_SCHEMA = "fid bigint, geometry array<array<array<struct<x:double,y:double>>>>"
 
 
+def assembled(boundary: DataFrame) -> DataFrame:
+    """(fid, geometry): directed boundary edges (fid, x1, y1, x2, y2) chained into polygons with their holes."""
+    return boundary.groupBy("fid").applyInPandas(_assemble, REPAIRED_SCHEMA)
+
+
 def repair(features: DataFrame) -> DataFrame:
     """(fid, geometry, area) for each feature row given: the winding-rule repair of its geometry."""
     ship_package(features.sparkSession)
@@ -210,7 +215,7 @@ def repair(features: DataFrame) -> DataFrame:
     segments = materialize(split_segments(edges, pairs))
     kept = materialize(kept_boundary(segments))
     area = kept.groupBy("fid").agg((F.sum(F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")) / 2).alias("area"))
-    shapes = kept.groupBy("fid").applyInPandas(_assemble, REPAIRED_SCHEMA)
+    shapes = assembled(kept)
     empty = F.array().cast("array<array<array<struct<x:double,y:double>>>>")
     return (
         f.filter(F.col("geometry").isNotNull()).select("fid")

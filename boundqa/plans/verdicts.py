@@ -147,9 +147,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS | {"nullValue": "\0"}, multiLine="true").schema(schema).csv(path)
 
 
-def passing_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def passing_archives(spark: SparkSession, root: str, per_release: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(latest passing archive per country and level, the decoded archives, the status of their features).
 
+    With ``per_release``, each release gives its own latest passing archive.
     Only archives of manifest rows that pass every rule are decoded.
     """
     good = materialize(MR.with_expected_path(checked_manifest(spark, root, keep_loaded_at=True).filter("n_failed = 0")))
@@ -160,7 +161,8 @@ def passing_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
         "release", "row_id", "loaded_at", "rel_path")
     key = F.struct("loaded_at", "release", (-F.col("row_id")).alias("neg_row"))
     best = F.max_by(F.struct("release", "row_id", "loaded_at", "rel_path"), key)
-    latest = cand.groupBy("alpha3", "level").agg(best.alias("b")).select("alpha3", "level", "b.*")
+    scope = ["alpha3", "level"] + [F.col("release").alias("of")] * per_release
+    latest = cand.groupBy(*scope).agg(best.alias("b")).select("alpha3", "level", "b.*")
     return materialize(latest), d, status
 
 

@@ -115,3 +115,59 @@ def test_units_at_points(spark):
     got = points.units_at(spark.createDataFrame(asked + asked[:1], "n int, x double, y double"), rows).collect()
     assert [{r.unit for r in got if r.n == n} for n in range(len(places))] == list(places.values())
     assert len([r for r in got if r.n == 0]) == 2  # a repeated point keeps its own row
+
+
+UNIT = f"alpha3 string, level string, release string, unit_name string, geometry {GEOMETRY_TYPE}"
+
+
+def united(jts, shapes):
+    whole = jts.build([])
+    for shape in shapes:
+        whole = whole.union(jts.build(shape))
+    return whole
+
+
+def test_coverage_equals_jts(spark):
+    """Made-up countries whose units overlap, leave gaps, reach beyond the outline or fit exactly."""
+    rng, jts = random.Random(3), Jts(spark)
+    grid = [[[square(i, j, 1)]] for i in range(4) for j in range(4)]
+    layers = {("FIT", "ADM0"): [[[square(0, 0, 4)]]], ("FIT", "ADM1"): grid, ("FIT", "ADM2"): grid[:-1] + grid[:3],
+              ("HOL", "ADM0"): [[[square(0, 0, 4), square(1, 1, 1)[::-1]]], [[square(5, 0, 1)]]], ("HOL", "ADM1"): grid,
+              ("NIL", "ADM0"): [[]], ("NIL", "ADM1"): [[[square(0, 0, 1)]]], ("NIL", "ADM2"): [[]], ("TOP", "ADM1"): grid}
+    for c in range(8):
+        for level, n in (("ADM0", 3), ("ADM1", 8)):
+            made = [[star(rng, rng.uniform(0, 3), rng.uniform(50, 53), rng.uniform(0.5, 2))] for _ in range(n)]
+            layers[f"R{c}", level] = [s for s in made if jts.build(s).isValid()]
+    rows = [(a, level, "r", None, exact(s)) for (a, level), shapes in layers.items() for s in shapes]
+    got = {(r.alpha3, r.level): r for r in published.coverage_of(spark.createDataFrame(rows, UNIT)).collect()}
+    assert got.keys() == {k for k in layers if k[1] != "ADM0" and k[0] != "TOP"}
+    for (alpha3, level), r in got.items():
+        country, cover = united(jts, layers[alpha3, "ADM0"]), united(jts, layers[alpha3, level])
+        for shape, area, region in ((r.gap, r.gap_area, country.difference(cover)), (r.excess, r.excess_area, cover.difference(country))):
+            built = jts.build(shape)
+            assert built.isValid() and built.getArea() == pytest.approx(area, abs=1e-9)
+            assert area == pytest.approx(region.getArea(), abs=1e-9) and built.symDifference(region).getArea() < 1e-9
+        assert (r.country_area, r.cover_area) == pytest.approx((country.getArea(), cover.getArea()), abs=1e-9)
+    assert got["FIT", "ADM1"].gap == got["FIT", "ADM1"].excess == []
+
+
+def test_changes_between_versions(spark):
+    """Made-up versions of one layer, loaded in another order than their names'."""
+    two = square(0, 0, 2)
+    units = {
+        "b": [("Same", [[two]]), ("Grown", [[square(4, 0, 1)]]), ("Gone", [[square(8, 0, 1)]]), (None, [[square(0, 5, 1)]])],
+        # The same area in two halves that share a border, with another vertex order.
+        "a": [("Same", [[[(0, 0), (0, 2), (1, 2), (1, 0), (0, 0)]]]), ("Same", [[[(2, 2), (2, 0), (1, 0), (1, 2), (2, 2)]]]),
+              ("Grown", [[square(4, 0, 2)]]), (None, [[square(0.5, 5, 1)]]), ("New", [[square(9, 9, 3)]]), ("Empty", [])],
+        "c": [("Same", [[two]])]}
+    rows = [("AAA", "ADM1", release, name, exact(g)) for release, layer in units.items() for name, g in layer]
+    rows.append(("BBB", "ADM1", "a", "Only", exact([[two]])))
+    versions = [("AAA", "ADM1", "b", 1), ("AAA", "ADM1", "a", 2), ("AAA", "ADM1", "c", 2), ("BBB", "ADM1", "a", 2)]
+    got = published.changes_of(spark.createDataFrame(versions, "alpha3 string, level string, release string, loaded_at int"),
+                               spark.createDataFrame(rows, UNIT)).collect()
+    found = {(r.release, r.unit_name): (r.old_release, r.change, r.old_area, r.new_area, r.lost, r.gained) for r in got}
+    assert len(got) == len(found) and found == {
+        ("a", "Same"): ("b", "same", 4, 4, 0, 0), ("a", "Grown"): ("b", "redrawn", 1, 4, 0, 3), ("a", "Gone"): ("b", "removed", 1, 0, 1, 0),
+        ("a", None): ("b", "redrawn", 1, 1, 0.5, 0.5), ("a", "New"): ("b", "added", 0, 9, 0, 9), ("a", "Empty"): ("b", "added", 0, 0, 0, 0),
+        ("c", "Same"): ("a", "same", 4, 4, 0, 0), ("c", "Grown"): ("a", "removed", 4, 0, 4, 0), ("c", None): ("a", "removed", 1, 0, 1, 0),
+        ("c", "New"): ("a", "removed", 9, 0, 9, 0), ("c", "Empty"): ("a", "removed", 0, 0, 0, 0)}
