@@ -119,7 +119,8 @@ def fit_quality(docs: DataFrame, sample_rows: int = 10_000, longest: int = 100_0
 
     Every document's votes count in the estimate of the heuristics.  The
     scorer is trained on at most ``sample_rows`` documents of at most
-    ``longest`` bytes, drawn by a hash of the text.
+    ``longest`` bytes, those whose rows have the lowest hashes.  Copies under
+    other ids have other hashes, so no much-copied text fills the sample.
     """
     @F.arrow_udf("array<int>")
     def vote(texts: pa.Array) -> pa.Array:
@@ -139,8 +140,11 @@ def fit_quality(docs: DataFrame, sample_rows: int = 10_000, longest: int = 100_0
         return np.zeros(BUCKETS + 1)
     good = fit_labellers(np.array([r["votes"] for r in patterns]), np.array([r["n"] for r in patterns], float))
     of = {tuple(r["votes"]): float(p) for r, p in zip(patterns, good)}
-    drawn = (docs.where(F.octet_length("text") <= longest).select("text", F.xxhash64("text").alias("draw"))
-             .orderBy("draw").limit(sample_rows).select(F.col("text").cast("binary").alias("text")))
+    fitting = docs.where(F.octet_length("text") <= longest).withColumn("_draw", F.xxhash64(*docs.columns))
+    # A limit on the hash that half as many rows again should pass leaves few texts to sort.
+    share = min(1.0, 1.5 * sample_rows / max(1, fitting.count()))
+    drawn = (fitting.where(F.col("_draw") <= int((share - 0.5) * 2 ** 64) if share < 1 else F.lit(True))
+             .orderBy("_draw").limit(sample_rows).select(F.col("text").cast("binary").alias("text")))
     sample = drawn.select(vote(F.col("text")).alias("votes"), hashes(F.col("text")).alias("f")).collect()
     return fit_scorer([(np.array(r["f"]["index"], np.int64), np.array(r["f"]["value"]), of[tuple(r["votes"])])
                        for r in sample if r["f"]["index"]])
