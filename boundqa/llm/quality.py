@@ -140,7 +140,8 @@ def fit_quality(docs: DataFrame, sample_rows: int = 10_000, longest: int = 100_0
         return np.zeros(BUCKETS + 1)
     good = fit_labellers(np.array([r["votes"] for r in patterns]), np.array([r["n"] for r in patterns], float))
     of = {tuple(r["votes"]): float(p) for r, p in zip(patterns, good)}
-    fitting = docs.where(F.octet_length("text") <= longest).withColumn("_draw", F.xxhash64(*docs.columns))
+    hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    fitting = docs.where(F.octet_length("text") <= longest).withColumn("_draw", F.xxhash64(*hashable))
     # A limit on the hash that half as many rows again should pass leaves few texts to sort.
     share = min(1.0, 1.5 * sample_rows / max(1, fitting.count()))
     drawn = (fitting.where(F.col("_draw") <= int((share - 0.5) * 2 ** 64) if share < 1 else F.lit(True))

@@ -211,3 +211,13 @@ def test_quality_learns_from_disagreeing_heuristics(spark):
     got = {r.doc_id: r.keep for r in quality.score_quality(docs, quality.fit_quality(docs)).collect()}
     assert np.mean([got[i] == bool(i % 4) for i in range(400)]) > 0.98 and not got[900]
     assert hashlib.sha256(b"").hexdigest() and quality.fit_quality(docs.limit(0)).sum() == 0
+
+
+def test_quality_sample_is_drawn_from_rows_of_any_columns(spark):
+    """A sample smaller than the table, where most rows are copies of one made-up text."""
+    good = "The committee met on Tuesday to discuss the annual report, and it agreed that the figures were sound."
+    rows = [(i, good if i % 4 else f"buy {i} now!!! $$$ " * 20, {"a": i}) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, extra map<string,int>")
+    weights = quality.fit_quality(docs, sample_rows=100)
+    kept = {r.doc_id: r.score for r in quality.score_quality(docs, weights).collect()}
+    assert min(kept[i] for i in range(400) if i % 4) > max(kept[i] for i in range(0, 400, 4))
