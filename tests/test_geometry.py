@@ -1,5 +1,6 @@
 """Validity, self-intersections, connectivity and repair against JTS and hand-worked cases."""
 
+import math
 import random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boundqa.operators import geometry as GV
 from boundqa.operators import repair as GR
+from boundqa.session import materialize
 from boundqa.sources.archives import GEOMETRY_TYPE
 from tests.jts import Jts
 from tests.winding import winding_area
@@ -186,3 +188,30 @@ def test_long_border_does_not_crowd_the_search(spark):
         return sides[0].join(sides[1].select("fid", "level", "cx", "cy"), ["fid", "level", "cx", "cy"]).count()
 
     assert compared(8_000) < 6 * compared(2_000)
+
+
+def test_features_searched_whole_or_spread_over_tasks_give_the_same_pairs(spark):
+    zigzag = [(i % 2, i) for i in range(6_001)]  # all edges lie above each other, too many to search at once
+    crowd = zigzag + [(-9, 6_000), (2, 2_999.5), (-9, 0), (0, 0)]
+    df = _frame(spark, [*(CASES[n][0] for n in sorted(CASES)), *_random_shapes(60, seed=3), [[crowd]]])
+
+    def apart(pairs):
+        neighbours = "p1 = p2 and r1 = r2 and (k2 - k1 = 1 or k1 = 0 and k2 = n1 - 1)"
+        # Values as text, in which unset coordinates equal each other.
+        return sorted(map(str, pairs.where(f"not ({neighbours}) or kind = 3").collect()))
+
+    n = df.count()
+    structure, pairs = GV.contacts(df)
+    assert structure.count() == n
+    expected = apart(GV.edge_pairs(materialize(GV.edge_rows(materialize(GV.ring_rows(df))))))
+    assert apart(pairs) == expected and any(f"fid={n - 1}," in row for row in expected)
+
+
+def test_validity_of_single_rings_moves_no_edges_between_tasks(spark):
+    """Edges of 3,000 rings would be 300,000 rows; what is exchanged stays in proportion to the features."""
+    ring = [(math.cos(i * math.pi / 50), math.sin(i * math.pi / 50)) for i in range(100)]
+    df = _frame(spark, [[[ring + ring[:1]]]]).select("geometry").crossJoin(spark.range(3_000).withColumnRenamed("id", "fid"))
+    structure, pairs = GV.contacts(df)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert structure.count() == 3_000 and pairs.count() == 0
+    assert "Exchange" not in plan and "Join" not in plan
