@@ -9,6 +9,7 @@ import pytest
 from boundqa.plans import archives as P
 from boundqa.plans import geometry as PG
 from boundqa.plans import verdicts as PV
+from boundqa.sources import archives as A
 from tests import shapes as S
 
 SQ = S.square
@@ -148,3 +149,15 @@ def test_status_scan_and_verdicts(spark, root):
     assert verdicts["ADM0/OOO_ADM0.zip"] == (["LAYER_CORRUPT"], "GEOMETRY_FIXABLE")
     assert verdicts["ADM0/AAA_ADM0.zip"] == (["LAYER_CORRUPT"], None)
     assert verdicts["ADM0/NNN_ADM0.zip"] == ([], None)
+
+
+def test_many_archives_are_handed_on_in_small_batches():
+    """An input batch of large archives isn't held decoded as a whole."""
+    ring = [(float(i), float(i * i)) for i in range(50_000)]
+    content = S.archive("AAA_ADM0", [[ring + ring[:1]]])
+    batch = pa.RecordBatch.from_pydict({"release": ["r"] * 12, "rel_path": [str(i) for i in range(12)], "content": [content] * 12})
+    found = list(A._decode_batches(iter([batch]), "features"))
+    vertices = [sum(v or 0 for v in b.column("n_vertices").to_pylist()) for b in found]
+    assert sum(vertices) == 12 * 50_001 and max(vertices) <= 200_000
+    assert [v for b in found for v, kind in zip(b.column("rel_path").to_pylist(), b.column("kind").to_pylist())
+            if kind == "feature"] == [str(i) for i in range(12)]
