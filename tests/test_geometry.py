@@ -215,3 +215,17 @@ def test_validity_of_single_rings_moves_no_edges_between_tasks(spark):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert structure.count() == 3_000 and pairs.count() == 0
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_few_invalid_features_are_found_without_moving_geometry(spark):
+    from boundqa.plans import geometry as PG
+    rows = _frame(spark, [CASES["square"][0], CASES["bowtie"][0]]).selectExpr(
+        "'r' as release", "'p' as rel_path", "cast(fid as int) as feature_idx", "fid", "geometry")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = PG.chosen_features(rows, rows.where("fid = 1").select("release", "rel_path", "feature_idx"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [r.fid for r in found.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
