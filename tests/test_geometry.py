@@ -229,3 +229,26 @@ def test_few_invalid_features_are_found_without_moving_geometry(spark):
         assert [r.fid for r in found.collect()] == [1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_places_of_rings_are_found_alike_in_features_searched_whole_or_spread_over_tasks(spark):
+    zigzag = [(i % 2, i) for i in range(6_001)] + [(-9, 6_000), (-9, 0), (0, 0)]  # too crowded to search at once
+    square = [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]
+
+    def moved(x, y, side):
+        return [(x + side * a, y + side * b) for a, b in square]
+
+    shapes = []
+    for shell in (zigzag, moved(-9, 0, 6_000)):
+        shapes += [[[shell, moved(-8, 9, 2)]], [[shell, moved(-99, 9, 2)]], [[shell, moved(-8, 9, 4), moved(-7, 10, 1)]],
+                   [[shell], [moved(-8, 9, 2)]], [[shell, moved(-8, 9, 4)], [moved(-7, 10, 1)]]]
+    df = _frame(spark, shapes)
+    assert [r.crowded for r in GV.contacts(df)[0].orderBy("fid").collect()] == [True] * 5 + [False] * 5
+    assert [r.reason for r in GV.validity(df).orderBy("fid").collect()] == [
+        None, "hole_outside_shell", "nested_holes", "nested_shells", None] * 2
+
+
+def test_repair_finds_edges_that_meet_without_moving_them_between_tasks(spark):
+    edges, pairs = GR.meeting_edges(_frame(spark, [CASES["bowtie"][0]]))
+    assert edges.count() == 4 and pairs.count() == 1
+    assert all(move not in pairs._jdf.queryExecution().executedPlan().toString() for move in ("Exchange", "Join"))
