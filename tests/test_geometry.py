@@ -252,3 +252,12 @@ def test_repair_finds_edges_that_meet_without_moving_them_between_tasks(spark):
     edges, pairs = GR.meeting_edges(_frame(spark, [CASES["bowtie"][0]]))
     assert edges.count() == 4 and pairs.count() == 1
     assert all(move not in pairs._jdf.queryExecution().executedPlan().toString() for move in ("Exchange", "Join"))
+
+
+def test_repaired_polygons_are_put_together_in_batches_of_features(spark):
+    """Many small features share a batch instead of each being a Python group of its own."""
+    corners = [(0, 0), (4, 0), (4, 4), (0, 4)], [(1, 1), (1, 2), (2, 2), (2, 1)]
+    edges = [(fid, *map(float, a + b)) for fid in range(2) for ring in corners[:2 - fid] for a, b in zip(ring, ring[1:] + ring[:1])]
+    shapes = GR.assembled(spark.createDataFrame(edges, "fid bigint, x1 double, y1 double, x2 double, y2 double"))
+    assert "InPandas" not in shapes._jdf.queryExecution().executedPlan().toString()
+    assert {r.fid: [[len(ring) for ring in part] for part in r.geometry] for r in shapes.collect()} == {0: [[5, 5]], 1: [[5]]}
