@@ -261,3 +261,15 @@ def test_repaired_polygons_are_put_together_in_batches_of_features(spark):
     shapes = GR.assembled(spark.createDataFrame(edges, "fid bigint, x1 double, y1 double, x2 double, y2 double"))
     assert "InPandas" not in shapes._jdf.queryExecution().executedPlan().toString()
     assert {r.fid: [[len(ring) for ring in part] for part in r.geometry] for r in shapes.collect()} == {0: [[5, 5]], 1: [[5]]}
+
+
+def test_corrected_features_are_dealt_out_once(spark):
+    from boundqa.plans import geometry as PG
+    key = "'r' as release", "'p' as rel_path", "cast(fid as int) as feature_idx"
+    shapes = _frame(spark, [CASES["square"][0], CASES["bowtie"][0], CASES["spike"][0], CASES["nested_parts"][0]])
+    features = shapes.selectExpr(*key, "if(fid = 2, null, geometry) as geometry")
+    status = shapes.selectExpr(*key, "element_at(array('valid', 'fixable', 'unreadable', 'unfixable'), cast(fid as int) + 1) as status",
+                               "if(fid = 1, array(), null) as repaired_geometry")
+    found = PG.export_in_order(features, status.withColumn("repaired_geometry", F.col("repaired_geometry").cast(GEOMETRY_TYPE)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, PG.export_of(features, status).collect()))
