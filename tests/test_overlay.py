@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from boundqa.functions import shares
 from boundqa.operators import overlay, points, regions, repair
 from boundqa.plans import published
 from boundqa.sources.archives import GEOMETRY_TYPE
@@ -46,6 +47,22 @@ def layer():
     return shapes
 
 
+def test_layers_are_searched_whole_or_spread_with_equal_areas(spark, layer, monkeypatch):
+    jts = Jts(spark)
+    rows = [("r", path, i, exact(shape)) for path in ("a", "b") for i, shape in enumerate(layer) if jts.build(shape).isValid()]
+    features = spark.createDataFrame(rows, FEATURE)
+    # Batches end within the layers.
+    batches = features.toArrow().combine_chunks().to_batches(max_chunksize=17)
+    found = [r for b in shares.share_batches(batches) for r in b.to_pylist()]
+    spread = {(r["rel_path"], *sorted((r["a_idx"], r["b_idx"]))): r["shared"] for r in published._spread_shares(features).collect()}
+    whole = {(r["rel_path"], *sorted((r["a_idx"], r["b_idx"]))): r["shared"] for r in found}
+    assert len(whole) == len(found) and {r["rel_path"] for r in found} == {"a", "b"}
+    for pair in whole.keys() | spread.keys():
+        assert whole.get(pair, 0) == pytest.approx(spread.get(pair, 0), rel=1e-9, abs=1e-12)
+    monkeypatch.setattr(shares, "MOST_POINTS", 100)
+    assert [(r["rel_path"], r["crowded"]) for b in shares.share_batches(batches) for r in b.to_pylist()] == [("a", True), ("b", True)]
+
+
 def test_overlaps_equal_jts(spark, layer):
     jts = Jts(spark)
     built = [jts.build(s) for s in layer]
