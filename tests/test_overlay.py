@@ -188,3 +188,14 @@ def test_changes_between_versions(spark):
         ("a", None): ("b", "redrawn", 1, 1, 0.5, 0.5), ("a", "New"): ("b", "added", 0, 9, 0, 9), ("a", "Empty"): ("b", "added", 0, 0, 0, 0),
         ("c", "Same"): ("a", "same", 4, 4, 0, 0), ("c", "Grown"): ("a", "removed", 4, 0, 4, 0), ("c", None): ("a", "removed", 1, 0, 1, 0),
         ("c", "New"): ("a", "removed", 9, 0, 9, 0), ("c", "Empty"): ("a", "removed", 0, 0, 0, 0)}
+
+
+def test_large_regions_are_compared_like_small_ones(spark, monkeypatch):
+    rows = [(1, 0, exact([[square(0, 0, 2)]])), (1, 0, exact([[square(2, 0, 2)]])), (1, 1, exact([[square(1, 1, 2)], [square(8, 8, 1)]])),
+            (2, 1, exact([[square(0, 0, 3)]])), (3, 0, None)]
+    units = spark.createDataFrame(rows, f"fid bigint, layer int, geometry {GEOMETRY_TYPE}")
+    expected = {1: (8, 5, 6, 3), 2: (0, 9, 0, 9), 3: (0, 0, 0, 0)}
+    for most in (regions.MOST_POINTS, 10):
+        monkeypatch.setattr(regions, "MOST_POINTS", most)
+        found = {r["fid"]: tuple(r)[1:] for r in regions.compare_layers(units)[0].collect()}
+        assert found == {fid: pytest.approx(areas) for fid, areas in expected.items()}
