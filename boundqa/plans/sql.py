@@ -51,9 +51,13 @@ def zip_features_udtf():
     class ZipFeatures:
         def eval(self, content):
             from boundqa.functions.shapefile import read_layer
-            for f in read_layer(bytes(content) if content is not None else b"").features:
-                shape = f.rings and [[[(float(x), float(y)) for x, y in f.rings[r]] for r in polygon] for polygon in f.polygons]
-                yield f.idx, shape and ("Polygon" if len(shape) == 1 else "MultiPolygon"), f.n_vertices, shape
+            records = read_layer(bytes(content) if content is not None else b"").records
+            if records is None:
+                return
+            found = A.feature_columns([records])
+            rows = zip(*(found[name].to_pylist() for name in ("geom_type", "n_vertices", "geometry")))
+            for idx, (kind, n_vertices, shape) in enumerate(rows):
+                yield idx, kind, n_vertices, shape and [[[(p["x"], p["y"]) for p in ring] for ring in polygon] for polygon in shape]
 
     return ZipFeatures
 

@@ -1,11 +1,14 @@
 """Archive decoding on archives built in the test, covering the damaged cases."""
 
 import os
+import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from boundqa.functions.shapefile import ROLES, assign_holes, read_layer
 from boundqa.plans import archives as P
 from boundqa.plans import geometry as PG
 from boundqa.plans import verdicts as PV
@@ -161,3 +164,21 @@ def test_many_archives_are_handed_on_in_small_batches():
     assert sum(vertices) == 12 * 50_001 and max(vertices) <= 200_000
     assert [v for b in found for v, kind in zip(b.column("rel_path").to_pylist(), b.column("kind").to_pylist())
             if kind == "feature"] == [str(i) for i in range(12)]
+
+
+def test_holes_of_many_records_are_those_of_each():
+    rng = random.Random(5)
+    shapes = [[SQ(rng.randint(0, 8), rng.randint(0, 8), rng.randint(1, 8), clockwise=rng.random() < 0.5)
+               for _ in range(rng.randint(1, 6))] for _ in range(400)]
+    records = read_layer(S.archive("AAA_ADM0", shapes)).records
+    runs = [run for _, run in records.pieces(300)]
+    assert len(runs) > 5
+    for some in (runs, [records]):
+        found = A.feature_columns(some)["ring_roles"].to_pylist()
+        assert [[(ROLES.index(r["role"]), r["shell_no"]) for r in roles] for roles in found] == [
+            assign_holes([np.array(ring, float) for ring in shape]) for shape in shapes]
+
+
+def test_archives_of_one_file_are_decoded_by_all_cores(spark, root):
+    cores = spark.sparkContext.defaultParallelism
+    assert len(P.decoded(spark, root).inputFiles()) >= cores
