@@ -3,9 +3,11 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from boundqa.functions import windings
 from boundqa.operators import geometry as GV
 from boundqa.operators import repair as GR
 from boundqa.session import materialize
@@ -273,3 +275,27 @@ def test_corrected_features_are_dealt_out_once(spark):
     found = PG.export_in_order(features, status.withColumn("repaired_geometry", F.col("repaired_geometry").cast(GEOMETRY_TYPE)))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(map(str, found.collect())) == sorted(map(str, PG.export_of(features, status).collect()))
+
+
+def test_kept_boundaries_are_found_alike_in_features_searched_whole_or_spread_over_tasks(spark):
+    rng = random.Random(1)
+    rows = {}
+    for fid in range(60):
+        for _ in range(rng.randint(1, 30)):
+            ends = {(float(rng.randint(0, 6)), float(rng.randint(0, 6))) for _ in range(2)}  # (y, x)
+            if len(ends) == 2:
+                (loy, lox), (hiy, hix) = sorted(ends)
+                rows[fid, lox, loy, hix, hiy] = rng.choice([-2, -1, 1, 2])
+    segments = spark.createDataFrame([(*k, net) for k, net in rows.items()],
+                                     "fid bigint, lox double, loy double, hix double, hiy double, net bigint")
+    found = GR.boundaries(segments)
+    assert found.count() > 60 and "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, GR.kept_boundary(segments).collect()))
+
+
+def test_features_with_too_many_segments_beside_each_other_are_left_to_the_join(monkeypatch):
+    monkeypatch.setattr(windings, "MOST_PAIRS", 20)
+    segments = [[{"lox": x, "loy": 0.0, "hix": x, "hiy": 1.0, "net": 1} for x in range(n)] for n in (5, 4)]
+    kind = pa.list_(pa.struct([*((c, pa.float64()) for c in ("lox", "loy", "hix", "hiy")), ("net", pa.int64())]))
+    found = windings.boundaries(pa.array([1, 2]), pa.array(segments, kind)).to_pylist()
+    assert [(row["crowded"], len(row["edges"])) for row in found] == [(True, 0), (False, 1)]
